@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -46,6 +47,8 @@ def sf01(data_dir) -> str:
 def _cell(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return v.isoformat() + "T00:00:00"
     if isinstance(v, pd.Timestamp):
         return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).isoformat()
     if hasattr(v, "item") and not hasattr(v, "__len__"):
@@ -70,9 +73,12 @@ def normalise(df: pd.DataFrame) -> list[tuple]:
 def sql_rows(root: str, sql: str, columns: list[str]) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    root = root.removeprefix("file:")
     for name in os.listdir(root):
         if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{root}/{name}'")
+            path = f"{root}/{name}"
+            source = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{source}'")
     return normalise(con.execute(sql).df()[columns])
 
 

@@ -123,7 +123,7 @@ FROM keys k LEFT JOIN r USING ({g}"column") LEFT JOIN js USING ({g}"column")
 """
 
 
-def _drift_sql(base: str, new: str, group: str = "") -> str:
+def drift_sql(base: str, new: str, group: str = "") -> str:
     g = f"{group}, " if group else ""
     return _DRIFT_SQL.format(
         base=base,
@@ -136,33 +136,33 @@ def _drift_sql(base: str, new: str, group: str = "") -> str:
     )
 
 
-def _long_sql(table: str, cols, keep: str = "") -> str:
+def long_sql(table: str, cols, keep: str = "") -> str:
     k = f"{keep}, " if keep else ""
     return " UNION ALL ".join(
         f"""SELECT {k}'{c}' AS "column", CAST({c} AS DOUBLE) AS x FROM {table}""" for c in cols
     )
 
 
-DRIFT_CHECK_SQL = _drift_sql(_long_sql("passengers", DRIFT_COLUMNS), _long_sql("passenger_batches", DRIFT_COLUMNS))
-DETECT_DRIFT_SQL = _drift_sql(_long_sql("passengers", ["age"]), _long_sql("passenger_batches", ["age"]))
-DRIFT_ALL_COLUMNS_SQL = _drift_sql(
-    _long_sql("passengers", MODEL_INPUTS), _long_sql("passenger_batches", MODEL_INPUTS)
+DRIFT_CHECK_SQL = drift_sql(long_sql("passengers", DRIFT_COLUMNS), long_sql("passenger_batches", DRIFT_COLUMNS))
+DETECT_DRIFT_SQL = drift_sql(long_sql("passengers", ["age"]), long_sql("passenger_batches", ["age"]))
+DRIFT_ALL_COLUMNS_SQL = drift_sql(
+    long_sql("passengers", MODEL_INPUTS), long_sql("passenger_batches", MODEL_INPUTS)
 )
 DRIFT_BY_CLASS_SQL = (
     "SELECT pclass, n_base, n_new, js_distance, drifted FROM ("
-    + _drift_sql(
-        _long_sql("(SELECT * FROM passengers WHERE pclass IS NOT NULL)", ["age"], "pclass"),
-        _long_sql("(SELECT * FROM passenger_batches WHERE pclass IS NOT NULL)", ["age"], "pclass"),
+    + drift_sql(
+        long_sql("(SELECT * FROM passengers WHERE pclass IS NOT NULL)", ["age"], "pclass"),
+        long_sql("(SELECT * FROM passenger_batches WHERE pclass IS NOT NULL)", ["age"], "pclass"),
         "pclass",
     )
     + ")"
 )
 DRIFT_BY_BATCH_SQL = (
     'SELECT batch_id, "column", n_base, n_new, js_distance, drifted FROM ('
-    + _drift_sql(
-        'SELECT b.batch_id, p."column", p.x FROM (' + _long_sql("passengers", DRIFT_COLUMNS) + ") p, "
+    + drift_sql(
+        'SELECT b.batch_id, p."column", p.x FROM (' + long_sql("passengers", DRIFT_COLUMNS) + ") p, "
         "(SELECT DISTINCT batch_id FROM passenger_batches) b",
-        _long_sql("passenger_batches", DRIFT_COLUMNS, "batch_id"),
+        long_sql("passenger_batches", DRIFT_COLUMNS, "batch_id"),
         "batch_id",
     )
     + ")"

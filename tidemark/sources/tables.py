@@ -1,13 +1,16 @@
 """Reading the service's tables, as batches or as streams.
 
-A table lives at ``<root>/<name>.parquet``. Streams read the same files through
-the file source, so a stream over a finished table yields exactly its rows.
+A table lives at ``<root>/<name>.parquet``: one file, or a folder of part files
+to which new files may be added. Streams read the same files through the file
+source, so a stream over a finished table yields exactly its rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import is_dir
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -23,9 +26,7 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: i
     The schema is taken from the table once, so the stream never infers it.
     """
     schema = read_table(spark, root, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(root.rstrip("/"))
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if is_dir(spark, table_path(root, name)):
+        return reader.parquet(table_path(root, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

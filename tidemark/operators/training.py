@@ -102,16 +102,15 @@ def cross_validate(
     settings: Sequence[Setting],
     key: str = "passenger_id",
     folds: int = 3,
-    parallelism: int = 4,
+    parallelism: int = 1,
 ) -> DataFrame:
     """Held-out exact AUC per fold and setting: ``(fold, reg_param, max_iter, n_train, n_test, auc)``."""
     usable, _ = training_rows(train)
     rows = usable.withColumn("_fold", fold_of(key, folds))
     spark = rows.sparkSession
-    held_out_parts: list[DataFrame] = []
-    sizes: list[tuple[int, int, int]] = []
     persisted: list[DataFrame] = []
     try:
+        prepared = {}
         for k in range(folds):
             fit_part = rows.where(F.col("_fold") != k)
             test_part = rows.where(F.col("_fold") == k)
@@ -119,20 +118,24 @@ def cross_validate(
             fit_x = features.transform(fit_part).select(LABEL, "features").persist(StorageLevel.MEMORY_AND_DISK)
             test_x = features.transform(test_part).select(LABEL, "features").persist(StorageLevel.MEMORY_AND_DISK)
             persisted += [fit_x, test_x]
-            sizes.append((k, fit_x.count(), test_x.count()))
-
-            def fit_one(s: Setting, fit_x=fit_x, test_x=test_x, k=k) -> DataFrame:
-                model = classifier(s).fit(fit_x)
-                return model.transform(test_x).select(
-                    F.lit(k).alias("fold"),
-                    F.lit(s.reg_param).alias("reg_param"),
-                    F.lit(s.max_iter).alias("max_iter"),
-                    F.col(LABEL),
-                    class_one_probability().alias("score"),
-                )
-
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                held_out_parts += list(pool.map(fit_one, settings))
+            prepared[k] = (fit_x, test_x)
+        sizes = [(k, prepared[k][0].count(), prepared[k][1].count()) for k in range(folds)]
+
+        def fit_one(task: tuple[int, Setting]) -> DataFrame:
+            k, s = task
+            fit_x, test_x = prepared[k]
+            model = classifier(s).fit(fit_x)
+            return model.transform(test_x).select(
+                F.lit(k).alias("fold"),
+                F.lit(s.reg_param).alias("reg_param"),
+                F.lit(s.max_iter).alias("max_iter"),
+                F.col(LABEL),
+                class_one_probability().alias("score"),
+            )
+
+        tasks = [(k, s) for k in range(folds) for s in settings]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            held_out_parts = list(pool.map(fit_one, tasks))
         held_out = held_out_parts[0]
         for part in held_out_parts[1:]:
             held_out = held_out.unionByName(part)

@@ -9,8 +9,10 @@ deviation of feature ``j``; the intercept is not penalised.
 Cross-validation keeps the per-fold refit of the recipe (no statistics leak
 from held-out rows) but fits the recipe once per fold, not once per grid
 setting: the grid only touches the classifier. Each fold's features are
-persisted while its settings are fitted, settings are fitted concurrently, and
-all held-out AUCs are computed in one grouped job.
+persisted while its settings are fitted, and all held-out AUCs are computed in
+one grouped job. Fits run one after another by default: each optimiser step
+is a small job, and concurrent fits of small folds contend for the scheduler
+instead of finishing sooner; ``parallelism`` raises it for large folds.
 """
 
 from __future__ import annotations

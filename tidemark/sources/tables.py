@@ -30,3 +30,18 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: i
     if is_dir(spark, table_path(root, name)):
         return reader.parquet(table_path(root, name))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row heavy work (JSON and CSV parsing) at least one task per core.
+
+    A large table already arrives in many splits and is returned as it is; a
+    table read as fewer splits than the session's parallelism is dealt out
+    round-robin first, so its parsing does not run in a single task.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

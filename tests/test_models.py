@@ -175,3 +175,35 @@ def test_fit_recipe_uses_only_usable_rows(spark):
     model = fit_recipe(spark.createDataFrame(bad, SCHEMA), TRAINING)
     means = model.stages[0].surrogateDF.first()
     assert means.fare == pytest.approx((10 + 70 + 10 + 50 + 20 + 100) / 6)
+
+
+def test_evaluate_on_batches_matches_direct_scoring(spark, sf001):
+    got = {r.batch_id: r for r in model_jobs.evaluate_on_batches(spark, sf001).collect()}
+    model = model_jobs.fixed_classifier(spark, sf001)
+    batches = spark.read.parquet(f"{sf001}/passenger_batches.parquet")
+    rows = conform(batches).where(F.col("sibsp").isNotNull() & F.col("parch").isNotNull() & F.col("survived").isin(0, 1))
+    pdf = training.scored(model, rows).select("batch_id", "survived", "probability", "prediction").toPandas()
+    for batch_id, grp in pdf.groupby("batch_id"):
+        pos = grp[grp.survived == 1].probability.to_numpy()
+        neg = grp[grp.survived == 0].probability.to_numpy()
+        wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+        assert got[batch_id].n == len(grp)
+        assert got[batch_id].auc == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+        assert got[batch_id].accuracy == pytest.approx((grp.prediction == grp.survived).mean(), abs=1e-12)
+
+
+def test_unique_requests_are_scored_once_and_invalid_ones_not_at_all(spark, sf001):
+    from tidemark.plans.request_reports import dedupe_requests, typed_requests
+
+    got = model_jobs.score_unique_requests(spark, sf001)
+    assert got.count() == got.select("request_id").distinct().count()
+    model = model_jobs.fixed_classifier(spark, sf001)
+    valid = conform(typed_requests(dedupe_requests(spark, sf001)).where("valid"))
+    want = {r.request_id: r.probability for r in training.scored(model, valid).select("request_id", "probability").collect()}
+    rows = got.collect()
+    for r in rows:
+        if r.valid:
+            assert r.probability == pytest.approx(want[r.request_id], abs=1e-12)
+            assert r.prediction_label == ("Survived" if r.probability > 0.5 else "Did not survive")
+        else:
+            assert r.probability is None and r.prediction is None and r.prediction_label is None

@@ -16,7 +16,8 @@ Data layout: samples are long tables ``(group..., column, x)`` with an optional
 weight ``w`` (rows already counted). Values are first reduced to distinct
 ``(group, column, x)`` rows with per-side counts; ranges and bins are computed
 on that reduced table, so the shuffle carries distinct values, not rows, and a
-hot group or a hot value costs one row.
+hot group or a hot value costs one row. The reduced table is checkpointed
+once, so each input is scanned once however many branches read it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.values import is_usable
 from tidemark.operators.prefix import weight_below
+from tidemark.session import materialize
 
 BINS = 49
 THRESHOLD = 0.1
@@ -88,7 +90,7 @@ def value_counts(base: DataFrame, new: DataFrame, group_cols: Sequence[str] = ()
         )
 
     both = tag(base, True).unionByName(tag(new, False))
-    return both.groupBy(*g, "column", "x").agg(F.sum("nb").alias("nb"), F.sum("nn").alias("nn"))
+    return materialize(both.groupBy(*g, "column", "x").agg(F.sum("nb").alias("nb"), F.sum("nn").alias("nn")))
 
 
 def shared_ranges(vals: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -238,17 +240,13 @@ def drift_against_base(
     """
     g = list(group_cols)
     base_w = _weight(base)
-    base_vals = (
-        base.where(is_usable("x"))
-        .groupBy("column", "x")
-        .agg(F.sum(base_w).alias("w"))
-    )
+    base_vals = materialize(base.where(is_usable("x")).groupBy("column", "x").agg(F.sum(base_w).alias("w")))
     base_stats = base_vals.groupBy("column").agg(
         F.min("x").alias("b_lo"), F.max("x").alias("b_hi"), F.sum("w").alias("n_base")
     )
     new_w = _weight(new)
-    new_vals = new.groupBy(*g, "column", F.when(is_usable("x"), F.col("x")).alias("x")).agg(
-        F.sum(new_w).alias("nn")
+    new_vals = materialize(
+        new.groupBy(*g, "column", F.when(is_usable("x"), F.col("x")).alias("x")).agg(F.sum(new_w).alias("nn"))
     )
     new_stats = new_vals.groupBy(*g, "column").agg(
         F.min("x").alias("n_lo"),

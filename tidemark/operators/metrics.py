@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 from tidemark.operators.prefix import weight_below
 
 
-def exact_auc(df: DataFrame, label_col: str, score_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    """``(group..., n_pos, n_neg, auc)``; auc NULL when a class is absent.
-
-    Labels must be 0 or 1 and scores non-NULL; filter before calling.
-    """
-    g = list(group_cols)
+def score_counts(df: DataFrame, label_col: str, score_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Distinct ``(group..., s)`` with positive and negative counts: all any ROC metric needs."""
     label = F.col(label_col)
-    per_score = df.groupBy(*g, F.col(score_col).cast("double").alias("s")).agg(
+    return df.groupBy(*group_cols, F.col(score_col).cast("double").alias("s")).agg(
         F.count_if(label == 1).alias("pos"), F.count_if(label == 0).alias("neg")
     )
+
+
+def auc_from_counts(per_score: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``(group..., n_pos, n_neg, auc)`` from ``score_counts`` output."""
+    g = list(group_cols)
     below = weight_below(per_score, g, "s", ["neg"])
     wins = F.col("pos").cast("double") * (F.col("neg_below").cast("double") + F.lit(0.5) * F.col("neg").cast("double"))
     sums = below.groupBy(*g).agg(
@@ -40,6 +41,14 @@ def exact_auc(df: DataFrame, label_col: str, score_col: str, group_cols: Sequenc
     return sums.select(*g, F.col("n_pos").cast("long"), F.col("n_neg").cast("long"), auc.alias("auc"))
 
 
+def exact_auc(df: DataFrame, label_col: str, score_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``(group..., n_pos, n_neg, auc)``; auc NULL when a class is absent.
+
+    Labels must be 0 or 1 and scores non-NULL; filter before calling.
+    """
+    return auc_from_counts(score_counts(df, label_col, score_col, group_cols), group_cols)
+
+
 def binned_auc(spark: SparkSession, df: DataFrame, label_col: str, score_col: str, bins: int = 1000) -> DataFrame:
     """``(n_pos, n_neg, auc)`` from a ROC curve of at most ``bins`` thresholds.
 

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import fingerprint
 from tidemark.operators import drift, training
-from tidemark.operators.cleaning import prediction_label
+from tidemark.operators.cleaning import NEGATIVE_LABEL, POSITIVE_LABEL, prediction_label
 from tidemark.operators.features import PREPARATION, TRAINING, conform, fit_recipe, split_usable
-from tidemark.operators.metrics import exact_auc
+from tidemark.operators.metrics import auc_from_counts, exact_auc, score_counts
 from tidemark.plans.request_reports import dedupe_first_arrival, typed_requests
-from tidemark.session import new_job_dir
+from tidemark.session import materialize, new_job_dir
 from tidemark.sources import model_store, run_log
 from tidemark.sources.tables import read_table
 
@@ -112,16 +112,23 @@ def score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_on_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Exact AUC and accuracy of the fixed model on each labelled batch."""
+    """Exact AUC and accuracy of the fixed model on each labelled batch.
+
+    The batches are scored once into per-(batch, probability) label counts;
+    accuracy follows from the same counts, since the class is a function of
+    the probability.
+    """
     model = fixed_classifier(spark, root)
     rows = _scoring_rows(read_table(spark, root, "passenger_batches")).where(F.col("survived").isin(0, 1))
-    s = training.scored(model, rows)
-    aucs = exact_auc(s, "survived", "probability", ["batch_id"])
-    acc = s.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("prediction") == F.col("survived")).cast("double")).alias("accuracy"),
+    per_score = materialize(score_counts(training.scored(model, rows), "survived", "probability", ["batch_id"]))
+    aucs = auc_from_counts(per_score, ["batch_id"])
+    correct = F.when(F.col("s") > F.lit(0.5), F.col("pos")).otherwise(F.col("neg"))
+    acc = per_score.groupBy("batch_id").agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("n"), F.sum(correct).alias("correct")
+    )
+    return acc.join(aucs.select("batch_id", "auc"), "batch_id").select(
+        "batch_id", "n", "auc", (F.col("correct").cast("double") / F.col("n").cast("double")).alias("accuracy")
     )
-    return acc.join(aucs.select("batch_id", "auc"), "batch_id").select("batch_id", "n", "auc", "accuracy")
 
 
 def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -230,10 +237,24 @@ def score_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_unique_requests(spark: SparkSession, root: str) -> DataFrame:
-    """One prediction per scoring request (earliest arrival), invalid requests unscored."""
+    """One prediction per scoring request (earliest arrival), invalid requests unscored.
+
+    Every request goes through the model in one pass: invalid ones get
+    placeholder counts so the vector can be assembled, and their outputs are
+    set to NULL afterwards, so no join back to the requests is needed.
+    """
     model = fixed_classifier(spark, root)
     requests = read_table(spark, root, "score_requests").select("request_id", "client_id", "sent_at", "received_at", "body")
-    typed = typed_requests(dedupe_first_arrival(requests))
-    valid = conform(typed.where("valid"))
-    s = prediction_label(training.scored(model, valid).select("request_id", "probability", "prediction"), "prediction")
-    return typed.select("request_id", "client_id", "valid").join(s, "request_id", "left")
+    typed = conform(typed_requests(dedupe_first_arrival(requests)))
+    placeholder = typed.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in ("sibsp", "parch")})
+    s = training.scored(model, placeholder)
+    valid = F.col("valid")
+    prediction = F.when(valid, F.col("prediction"))
+    return s.select(
+        "request_id",
+        "client_id",
+        "valid",
+        F.when(valid, F.col("probability")).alias("probability"),
+        prediction.alias("prediction"),
+        F.when(prediction == 1, F.lit(POSITIVE_LABEL)).when(prediction.isNotNull(), F.lit(NEGATIVE_LABEL)).alias("prediction_label"),
+    )

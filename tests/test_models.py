@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tidemark.operators import metrics, training
-from tidemark.operators.features import PREPARATION, TRAINING, feature_pipeline, fit_recipe
+from tidemark.operators.features import PREPARATION, TRAINING, conform, feature_pipeline, fit_recipe
 from tidemark.plans import model_jobs
 from tidemark.session import checkpoint_root
 from tidemark.sources import model_store, run_log

@@ -104,6 +104,7 @@ def test_against_base_equals_grouped_pairs(spark):
         "drift_all_columns",
         "drift_by_class",
         "drift_by_batch",
+        "feature_drift_by_batch",
     ],
 )
 def test_reports_match_sql(spark, sf001, name):

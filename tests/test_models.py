@@ -207,3 +207,18 @@ def test_unique_requests_are_scored_once_and_invalid_ones_not_at_all(spark, sf00
             assert r.prediction_label == ("Survived" if r.probability > 0.5 else "Did not survive")
         else:
             assert r.probability is None and r.prediction is None and r.prediction_label is None
+
+
+def test_calibration_bins_add_up_to_scored_rows(spark, sf001):
+    got = model_jobs.calibration_by_bin(spark, sf001).toPandas()
+    model = model_jobs.fixed_classifier(spark, sf001)
+    for source, table in [("passengers", "passengers"), ("batches", "passenger_batches")]:
+        rows = conform(spark.read.parquet(f"{sf001}/{table}.parquet")).where(
+            F.col("sibsp").isNotNull() & F.col("parch").isNotNull() & F.col("survived").isin(0, 1)
+        )
+        pdf = training.scored(model, rows).select("probability", "survived").toPandas()
+        part = got[got.source == source]
+        assert part.n.sum() == len(pdf)
+        assert (part.n * part.observed_rate).sum() == pytest.approx(pdf.survived.sum())
+        assert (part.n * part.mean_probability).sum() == pytest.approx(pdf.probability.sum())
+        assert set(part.bin) <= set(range(10))

@@ -89,6 +89,13 @@ def drift_by_batch(spark: SparkSession, root: str) -> DataFrame:
     return out.select("batch_id", "column", "n_base", "n_new", "js_distance", "drifted")
 
 
+def feature_drift_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch on its own against all passengers, for every numeric model input."""
+    base, new = _samples(spark, root, MODEL_INPUTS, ["batch_id"])
+    out = drift.drift_against_base(base, new, ["batch_id"])
+    return out.select("batch_id", "column", "n_base", "n_new", "js_distance", "drifted")
+
+
 # Reference SQL. Bins are found by explicit edge comparison: the bin of x is the
 # number of inner edges e_1..e_48 at or below x.
 _DRIFT_SQL = """
@@ -211,3 +218,13 @@ SELECT "column", side, bin,
             THEN n / sum(n) OVER (PARTITION BY "column", side) END AS share
 FROM h
 """
+FEATURE_DRIFT_BY_BATCH_SQL = (
+    'SELECT batch_id, "column", n_base, n_new, js_distance, drifted FROM ('
+    + drift_sql(
+        'SELECT b.batch_id, p."column", p.x FROM (' + long_sql("passengers", MODEL_INPUTS) + ") p, "
+        "(SELECT DISTINCT batch_id FROM passenger_batches) b",
+        long_sql("passenger_batches", MODEL_INPUTS, "batch_id"),
+        "batch_id",
+    )
+    + ")"
+)

@@ -29,6 +29,7 @@ CURRENT_GRID = training.grid([0.01, 0.1], [10, 20])
 EARLIER_GRID = training.grid([0.01, 0.1, 0.5], [10, 20, 30])
 FIXED_SETTING = training.Setting(0.1, training.CONVERGED_MAX_ITER)
 EXPERIMENT = "passenger-survival"
+PASSENGER_INPUTS = ("passenger_id", "survived", "pclass", "sex", "age", "sibsp", "parch", "fare", "embarked")
 
 
 def _passengers(spark, root):
@@ -142,6 +143,34 @@ def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
     return out.select("batch_id", "n_new", "js_distance", "drifted")
 
 
+CALIBRATION_BINS = 10
+
+
+def calibration_by_bin(spark: SparkSession, root: str) -> DataFrame:
+    """How far the fixed model's probabilities can be read as survival rates.
+
+    Labelled training rows and batch rows are scored and grouped into ten
+    equal-width probability bins ([0, 0.1), ..., [0.9, 1]); per source and bin:
+    rows, mean predicted probability, observed survival rate and their gap.
+    """
+    model = fixed_classifier(spark, root)
+    train = _scoring_rows(read_table(spark, root, "passengers")).select(
+        F.lit("passengers").alias("source"), *[c for c in PASSENGER_INPUTS]
+    )
+    batches = _scoring_rows(read_table(spark, root, "passenger_batches")).select(
+        F.lit("batches").alias("source"), *[c for c in PASSENGER_INPUTS]
+    )
+    rows = train.unionByName(batches).where(F.col("survived").isin(0, 1))
+    s = training.scored(model, rows)
+    b = F.least(F.floor(F.col("probability") * CALIBRATION_BINS), F.lit(CALIBRATION_BINS - 1)).cast("int")
+    out = s.groupBy("source", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("survived").cast("double")).alias("observed_rate"),
+    )
+    return out.withColumn("gap", F.col("mean_probability") - F.col("observed_rate"))
+
+
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     """The earlier 3 x 3 grid compared by mean held-out AUC over three stable folds."""
     per_fold = training.cross_validate(_passengers(spark, root), TRAINING, EARLIER_GRID)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 import pytest
 from conftest import assert_matches_sql, normalise
 from pyspark.sql import functions as F
@@ -87,3 +88,66 @@ def test_missing_drift_column_raises_and_writes_nothing(spark, sf001):
     with pytest.raises(ValueError):
         lifecycle.retrain_on_drift(spark, base, batches, work, train=_stub_trainer(spark, sf001))
     assert not path_exists(spark, work)
+
+
+def _js_verdict(base_ages, new_ages, bins=49, threshold=0.1):
+    """(n_base, n_new, distance, drifted) by NumPy: explicit edges, last bin closed."""
+    b = base_ages[np.isfinite(base_ages)]
+    n = new_ages[np.isfinite(new_ages)]
+    if len(b) == 0 or len(n) == 0:
+        return len(b), len(n), None, False
+    lo, hi = min(b.min(), n.min()), max(b.max(), n.max())
+    step = (hi - lo) / bins
+    edges = np.array([lo + i * step for i in range(bins)] + [hi])
+    p = np.histogram(b, edges)[0] / len(b)
+    q = np.histogram(n, edges)[0] / len(n)
+    m = (p + q) / 2
+
+    def kl(a):
+        return np.sum(np.where(a > 0, a * np.log(np.where(a > 0, a, 1) / np.where(m > 0, m, 1)), 0.0))
+
+    d = float(np.sqrt(max(0.5 * kl(p) + 0.5 * kl(q), 0.0)))
+    return len(b), len(n), d, d > threshold
+
+
+def test_retrain_gate_matches_one_batch_at_a_time(spark, sf001):
+    base = spark.read.parquet(f"{sf001}/passengers.parquet")
+
+    # Made-up batches built from the passengers. Batch 3 is shifted 30 years and drifts;
+    # batch 4 arrives at the same instant (after 3 by id) and holds the passengers plus
+    # batch 3's rows, so it matches the grown base; batch 1 is shifted 60 years and is
+    # delivered twice; batch 6 has no ages.
+    def batch(batch_id, when, shift=0.0, ages=True):
+        age = (F.col("age") + F.lit(shift)) if ages else F.lit(None).cast("double")
+        cols = [age.alias("age") if c == "age" else F.col(c) for c in base.columns]
+        return base.select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(when).cast("timestamp").alias("received_at"), *cols
+        )
+
+    batches = (
+        batch(5, "2026-01-01")
+        .unionByName(batch(3, "2026-01-02", 30.0))
+        .unionByName(batch(4, "2026-01-02"))
+        .unionByName(batch(4, "2026-01-02", 30.0))
+        .unionByName(batch(1, "2026-01-03", 60.0))
+        .unionByName(batch(1, "2026-01-04", 60.0))
+        .unionByName(batch(6, "2026-01-05", ages=False))
+    )
+    work = _dir(spark, "retrain-many")
+    got = {r.batch_id: r for r in lifecycle.retrain_on_drift(spark, base, batches, work, train=_stub_trainer(spark, sf001)).collect()}
+
+    rows = lifecycle.batch_rows(batches).toPandas()
+    grown = base.toPandas()["age"].to_numpy(dtype=float)
+    n_rows, version = base.count(), 1
+    for seq, batch_id in enumerate([5, 3, 4, 1, 6], start=1):
+        mine = rows[rows.batch_id == batch_id]["age"].to_numpy(dtype=float)
+        n_base, n_new, dist, drifted = _js_verdict(grown, mine)
+        if drifted:
+            grown = np.concatenate([grown, mine])
+            n_rows, version = n_rows + len(mine), version + 1
+        row = got[batch_id]
+        assert (row.seq, row.n_base, row.n_new, row.drifted) == (seq, n_base, n_new, drifted)
+        assert row.js_distance == (None if dist is None else pytest.approx(dist, abs=1e-12))
+        assert (row.rows_after, row.model_version) == (n_rows, version)
+    assert [got[i].drifted for i in (5, 3, 4, 1, 6)] == [False, True, False, True, False]
+    assert len(got) == 5

@@ -219,7 +219,9 @@ def training_row_errors() -> Column:
         ("sibsp", F.col("sibsp").isNull() | (F.col("sibsp") < 0)),
         ("survived", F.col("survived").isNull() | ~F.col("survived").isin(0, 1)),
     ]
-    return F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in checks]))
+    # Checks are listed in name order and concatenated, so no sort or lambda runs per row.
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(F.coalesce(cond, F.lit(True)), F.array(F.lit(name))).otherwise(none) for name, cond in checks])
 
 
 def validate_training_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -146,6 +146,7 @@ def cross_validate(
         )
         size_df = spark.createDataFrame(sizes, "fold int, n_train bigint, n_test bigint")
         result = aucs.join(size_df, "fold").select("fold", "reg_param", "max_iter", "n_train", "n_test", "auc")
+        # folds x settings rows; taken in before the prepared folds are released below.
         return spark.createDataFrame(result.collect(), result.schema)
     finally:
         for df in persisted:

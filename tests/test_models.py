@@ -222,3 +222,36 @@ def test_calibration_bins_add_up_to_scored_rows(spark, sf001):
         assert (part.n * part.observed_rate).sum() == pytest.approx(pdf.survived.sum())
         assert (part.n * part.mean_probability).sum() == pytest.approx(pdf.probability.sum())
         assert set(part.bin) <= set(range(10))
+
+
+def _js_numpy(base, new, bins=49):
+    lo, hi = min(base.min(), new.min()), max(base.max(), new.max())
+    if lo == hi:
+        return 0.0
+    edges = np.linspace(lo, hi, bins + 1)
+    p = np.histogram(base, bins=edges)[0] / len(base)
+    q = np.histogram(new, bins=edges)[0] / len(new)
+    m = (p + q) / 2
+    kl = lambda a: np.sum(a[a > 0] * np.log(a[a > 0] / m[a > 0]))
+    return float(np.sqrt(max(0.5 * (kl(p) + kl(q)), 0.0)))
+
+
+def test_daily_score_drift_matches_numpy(spark, sf001):
+    from tidemark.functions.values import utc_date
+    from tidemark.plans.request_reports import dedupe_requests, typed_requests
+
+    got = {r.day: r for r in model_jobs.score_drift_daily(spark, sf001).collect()}
+    model = model_jobs.fixed_classifier(spark, sf001)
+    passengers = conform(spark.read.parquet(f"{sf001}/passengers.parquet")).where(
+        F.col("sibsp").isNotNull() & F.col("parch").isNotNull()
+    )
+    base = training.scored(model, passengers).select("probability").toPandas().probability.to_numpy()
+    valid = conform(typed_requests(dedupe_requests(spark, sf001)).where("valid"))
+    served = training.scored(model, valid).select(utc_date("received_at").alias("day"), "probability").toPandas()
+    assert set(got) == set(served.day)
+    for day, grp in served.groupby("day"):
+        row = got[day]
+        assert row.n_new == len(grp) and row.n_base == len(base)
+        want = _js_numpy(base, grp.probability.to_numpy())
+        assert row.js_distance == pytest.approx(want, abs=1e-9)
+        assert row.drifted == (want > 0.1)

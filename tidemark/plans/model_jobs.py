@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import fingerprint
+from tidemark.functions.values import utc_date
 from tidemark.operators import drift, training
 from tidemark.operators.cleaning import NEGATIVE_LABEL, POSITIVE_LABEL, prediction_label
 from tidemark.operators.features import PREPARATION, TRAINING, conform, fit_recipe, split_usable
@@ -143,6 +144,24 @@ def prediction_drift(spark: SparkSession, root: str) -> DataFrame:
     return out.select("batch_id", "n_new", "js_distance", "drifted")
 
 
+def score_drift_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of receipt, drift of served probabilities from those of the training passengers.
+
+    Each request counts once, on the day of its earliest arrival, and only
+    when it is valid. The training passengers are scored once; the shared
+    base is binned against every day through running totals, so the work
+    grows with distinct probabilities plus bins per day.
+    """
+    model = fixed_classifier(spark, root)
+    requests = read_table(spark, root, "score_requests").select("request_id", "client_id", "sent_at", "received_at", "body")
+    valid = conform(typed_requests(dedupe_first_arrival(requests))).where("valid")
+    served = training.scored(model, valid).withColumn("day", utc_date("received_at"))
+    base = drift.long_values(training.scored(model, _scoring_rows(read_table(spark, root, "passengers"))), ["probability"])
+    new = drift.long_values(served, ["probability"], ["day"])
+    out = drift.drift_against_base(base, new, ["day"])
+    return out.select("day", "n_base", "n_new", "js_distance", "drifted")
+
+
 CALIBRATION_BINS = 10
 
 

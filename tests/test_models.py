@@ -236,17 +236,19 @@ def _js_numpy(base, new, bins=49):
     return float(np.sqrt(max(0.5 * (kl(p) + kl(q)), 0.0)))
 
 
-def test_daily_score_drift_matches_numpy(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_daily_score_drift_matches_numpy(spark, data_dir, tables):
     from tidemark.functions.values import utc_date
     from tidemark.plans.request_reports import dedupe_requests, typed_requests
 
-    got = {r.day: r for r in model_jobs.score_drift_daily(spark, sf001).collect()}
-    model = model_jobs.fixed_classifier(spark, sf001)
-    passengers = conform(spark.read.parquet(f"{sf001}/passengers.parquet")).where(
+    root = f"{data_dir.rstrip('/')}/{tables}"
+    got = {r.day: r for r in model_jobs.score_drift_daily(spark, root).collect()}
+    model = model_jobs.fixed_classifier(spark, root)
+    passengers = conform(spark.read.parquet(f"{root}/passengers.parquet")).where(
         F.col("sibsp").isNotNull() & F.col("parch").isNotNull()
     )
     base = training.scored(model, passengers).select("probability").toPandas().probability.to_numpy()
-    valid = conform(typed_requests(dedupe_requests(spark, sf001)).where("valid"))
+    valid = conform(typed_requests(dedupe_requests(spark, root)).where("valid"))
     served = training.scored(model, valid).select(utc_date("received_at").alias("day"), "probability").toPandas()
     assert set(got) == set(served.day)
     for day, grp in served.groupby("day"):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import html_text, mixing, packing, token_files, toxicity, url_reputation
+from tidemark.llm import fingerprints, html_text, mixing, packing, token_files, toxicity, url_reputation
 from tidemark.llm.tokens import default_vocabulary
 from tidemark.session import new_job_dir
 from tidemark.sources.tables import read_table
@@ -57,3 +57,9 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every document in a mixture of sources weighted by the root of their size."""
     return mixing.mix(read_table(spark, sf_dir, "documents").select("doc_id", "source", "n_chars"))
+
+
+def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return fingerprints.compare_versions(fingerprints.with_next(docs))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import fingerprints, html_text, mixing, packing, token_files, toxicity, url_reputation
+from tidemark.llm import embedding_duplicates, fingerprints, html_text, mixing, near_duplicates, packing, token_files, toxicity, url_reputation
 from tidemark.llm.tokens import default_vocabulary
 from tidemark.session import new_job_dir
 from tidemark.sources.tables import read_table
@@ -63,3 +63,13 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they are."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return fingerprints.compare_versions(fingerprints.with_next(docs))
+
+
+def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and components of all embeddings."""
+    return embedding_duplicates.link_embeddings(read_table(spark, sf_dir, "embeddings"))

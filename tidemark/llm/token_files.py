@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -136,7 +137,7 @@ def read_token_files(spark: SparkSession, manifest: DataFrame) -> DataFrame:
                                 crc = zlib.crc32(piece.astype("<u4"), crc)
                                 start += len(piece)
                             sums.append(crc)
-                        starts = pa.compute.add(docs["start"], offset)
+                        starts = pc.add(docs["start"], offset)
                         yield pa.RecordBatch.from_arrays([docs["doc_id"], starts, docs["n_tokens"], pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     spread = files.repartition(spark.sparkContext.defaultParallelism, "file")

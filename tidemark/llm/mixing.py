@@ -61,6 +61,7 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, temp
     Within a source documents come in a fixed pseudo-random order.
     """
     spark = docs.sparkSession
+    docs = docs.drop("mix_slot", "mix_rank", "on_target")  # of an earlier mixture
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     total = docs.select(F.count("*")).first()[0]
     bits = max(1, math.ceil(math.log2(max(2, total / BUCKET_DOCS))))

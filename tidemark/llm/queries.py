@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import embedding_duplicates, fingerprints, html_text, mixing, near_duplicates, packing, token_files, toxicity, url_reputation
+from tidemark.llm import embedding_duplicates, fingerprints, html_text, mixing, near_duplicates, packing, repeated_spans, token_files, toxicity, url_reputation
 from tidemark.llm.tokens import default_vocabulary
 from tidemark.session import new_job_dir
 from tidemark.sources.tables import read_table
@@ -73,3 +73,8 @@ def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and components of all embeddings."""
     return embedding_duplicates.link_embeddings(read_table(spark, sf_dir, "embeddings"))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the strings that repeat anywhere."""
+    return repeated_spans.removal_report(read_table(spark, sf_dir, "documents"))

@@ -6,6 +6,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 SLICE_BYTES = 4 << 20
 
@@ -26,3 +29,22 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
             held += size
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def squeeze(texts: DataFrame, column: str = "text") -> DataFrame:
+    """``texts`` with ``column`` compressed, so that a shuffle moves a third of the bytes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            packed = [None if text is None else packer.compress(text.encode()) for text in batch[column].to_pylist()]
+            columns = [pa.array(packed, pa.binary()) if name == column else batch[name] for name in batch.schema.names]
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+
+    schema = StructType([StructField(f.name, BinaryType() if f.name == column else f.dataType) for f in texts.schema])
+    return texts.mapInArrow(pack, schema)
+
+
+def stretch_out(packed: bytes | None) -> bytes | None:
+    """The UTF-8 bytes of a text that ``squeeze`` compressed."""
+    return None if packed is None else zstandard.decompress(packed)

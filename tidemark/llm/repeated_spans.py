@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import text_slices
+from tidemark.llm.batches import squeeze, stretch_out, text_slices
 from tidemark.session import materialize, new_job_dir
 
 SPAN = 200
@@ -152,7 +152,7 @@ def _cut_out(docs: DataFrame, wanted: DataFrame, single: bool) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, doc_id, key, places in zip(batch["text"], batch["doc_id"].to_pylist(), batch["row_key"].to_pylist(), batch["places"].to_pylist(), strict=True):
-                data, rows = text.as_py().encode(), []
+                data, rows = stretch_out(text.as_py()), []
                 for p in places:
                     if single:
                         rows += [(xxhash.xxh3_64_intdigest(data[i : i + SPAN]) - 2**63, doc_id, key, i, 1, b"") for i in range(p["start"], p["start"] + p["windows"])]
@@ -163,7 +163,7 @@ def _cut_out(docs: DataFrame, wanted: DataFrame, single: bool) -> DataFrame:
 
     places = wanted.groupBy("row_key").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places"))  # of one text
     schema = "anchor long, doc_id long, row_key long, start int, windows int, bytes binary"
-    return docs.join(places, "row_key").select("text", "doc_id", "row_key", "places").mapInArrow(cut, schema)
+    return squeeze(docs).join(places, "row_key").select("text", "doc_id", "row_key", "places").mapInArrow(cut, schema)
 
 
 def repeated_spans(docs: DataFrame, keep_first: bool) -> DataFrame:
@@ -173,10 +173,17 @@ def repeated_spans(docs: DataFrame, keep_first: bool) -> DataFrame:
     _find_stretches(docs).write.parquet(folder)
     found = spark.read.parquet(folder)
 
+    # Most anchors occur once. They are dropped first, by a count that moves nothing but anchors.
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("total")).where("total > 1").select("anchor")
+    folder = new_job_dir(spark, "shared-stretches")
+    found.join(repeated, "anchor").write.parquet(folder)
+    found = spark.read.parquet(folder)
+
     place = F.struct("doc_id", "row_key", "start")
-    kinds = found.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.first("windows").alias("windows"))
-    anchors = kinds.groupBy("anchor").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where("total > 1")
-    shared = materialize(kinds.join(anchors, "anchor").select("anchor", "stretch", "n", "windows", "kinds", "first.*"))
+    stretch = found.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(place).alias("first"), F.first("windows").alias("windows"))
+    stretch = materialize(stretch)
+    kinds = stretch.groupBy("anchor").agg(F.count("*").alias("kinds"))
+    shared = stretch.join(kinds, "anchor").select("anchor", "stretch", "n", "windows", "kinds", "first.*")
 
     copies = found.join(shared.where("n > 1").select("anchor", "stretch", F.struct("doc_id", "row_key", "start").alias("first")), ["anchor", "stretch"])
     if keep_first:
@@ -208,6 +215,7 @@ def _merged(spans: list[dict]) -> list[list[int]]:
 def _with_spans(docs: DataFrame, keep_first: bool) -> DataFrame:
     keyed = docs.withColumn("__row_key", F.xxhash64("doc_id", "text"))
     spans = repeated_spans(keyed.select(F.col("doc_id").cast("long"), F.col("__row_key").alias("row_key"), "text"), keep_first)
+    keyed = squeeze(keyed)
     listed = spans.groupBy(F.col("row_key").alias("__row_key")).agg(F.collect_set(F.struct("begin", "end")).alias("__spans"))  # of one text
     return keyed.join(listed, "__row_key", "left").drop("__row_key")
 
@@ -225,7 +233,7 @@ def removal_report(docs: DataFrame, keep_first: bool = False) -> DataFrame:
         for batch in batches:
             rows = []
             for text, spans in zip(batch["text"], batch["__spans"].to_pylist(), strict=True):
-                data, cut, digest, at = (text.as_py() or "").encode(), _merged(spans), hashlib.sha256(), 0
+                data, cut, digest, at = stretch_out(text.as_py()) or b"", _merged(spans), hashlib.sha256(), 0
                 for begin, end in cut:
                     digest.update(data[at:begin])
                     at = end
@@ -249,8 +257,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for batch in texts:
             kept = []
             for text, spans in zip(batch["text"].to_pylist(), batch["__spans"].to_pylist(), strict=True):
+                data = stretch_out(text)
                 if spans:
-                    data, parts, at = text.encode(), [], 0
+                    parts, at = [], 0
                     for begin, end in _merged(spans):
                         while begin < end and data[begin] & 0xC0 == 0x80:
                             begin += 1
@@ -258,8 +267,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                             end -= 1
                         parts.append(data[at:begin])
                         at = end
-                    text = b"".join([*parts, data[at:]]).decode()
-                kept.append(text)
+                    data = b"".join([*parts, data[at:]])
+                kept.append(None if data is None else data.decode())
             columns = [pa.array(kept, pa.string()) if c == "text" else batch[c] for c in names]
             gone = pa.array([not (spans and not text.strip()) for text, spans in zip(kept, batch["__spans"].to_pylist(), strict=True)], pa.bool_())
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(gone)

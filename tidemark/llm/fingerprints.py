@@ -25,7 +25,7 @@ TRIED_CELLS = (4, 16)
 GROUP_DIGESTS = 6
 ROUNDS = 8
 #: Documents that find their successor in one task, about.
-BUCKET_DOCS = 4096
+BUCKET_DOCS = 1024
 
 
 def paragraphs(text: str) -> str:

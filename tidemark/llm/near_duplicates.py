@@ -11,6 +11,7 @@ registers become candidates, and the overlap of their bags decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,12 @@ class _Words(dict):
         return found
 
 
+@lru_cache(maxsize=1)
+def _known_words() -> _Words:
+    """Kept by a worker from task to task."""
+    return _Words()
+
+
 def bags(texts: list[str | None], known: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document number, shingle hash and count of every distinct shingle.
 
@@ -112,7 +119,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     """doc_id, text_key (equal for equal texts), signature bytes and band keys of every document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words()
+        known = _known_words()
         for batch in text_slices(batches, "text"):
             texts = batch["text"].to_pylist()
             doc, shingle, count = bags(texts, known)
@@ -144,7 +151,7 @@ def _overlapping(pairs: DataFrame, least: float) -> DataFrame:
     """Pairs whose bags of shingles overlap enough: shared counts over joint counts."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, leader, theirs = _Words(), None, {}
+        known, leader, theirs = _known_words(), None, ()
         for batch in batches:
             kept = []
             for b, text_a, text_b in zip(batch["b"].to_pylist(), batch["text_a"], batch["text_b"], strict=True):

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import WordEncoder
+from tidemark.llm.tokens import word_encoder
 from tidemark.session import new_job_dir
 
 SEQUENCE_IDS = 4096
@@ -53,26 +53,24 @@ def projections(n_ids: int) -> np.ndarray:
     return np.random.default_rng(20).standard_normal((n_ids, DIMENSIONS)).astype(np.float32)
 
 
-def curve_key(ids: np.ndarray, directions: np.ndarray) -> int:
-    """The curve position of a document's token vector; documents without tokens come first."""
-    if not len(ids):
-        return 0
-    point = directions[ids].sum(0, dtype=np.float64)
-    point /= np.linalg.norm(point) + 1e-12
-    return int(hilbert_keys(((point[None] + 1) * ((1 << BITS) - 1) / 2).round(), BITS)[0])
+def curve_keys(texts: list[np.ndarray], directions: np.ndarray) -> np.ndarray:
+    """The curve position of each text's token vector, scaled to unit length."""
+    points = np.array([directions[ids].sum(0, dtype=np.float64) for ids in texts]).reshape(-1, DIMENSIONS)
+    points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-12
+    return hilbert_keys(((points + 1) * ((1 << BITS) - 1) / 2).round(), BITS)
 
 
 def encode_with_keys(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """doc_id, shard, curve key and token ids (with the end id) of every document."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         end, directions = np.array([end_id], encoder.dtype).tobytes(), projections(encoder.size)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 ids = [encoder.encode(text.as_py()) for text in part["text"]]
-                keys = [curve_key(np.frombuffer(x, encoder.dtype), directions) for x in ids]
+                keys = curve_keys([np.frombuffer(x, encoder.dtype) for x in ids], directions)
                 width = pa.array([encoder.dtype.itemsize] * len(ids), pa.int32())
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["shard"], pa.array(keys, pa.int64()), width, pa.array([x + end for x in ids], pa.binary())], names=["doc_id", "shard", "key", "width", "ids"])
 

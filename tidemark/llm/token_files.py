@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import WordEncoder
+from tidemark.llm.tokens import word_encoder
 from tidemark.session import materialize
 
 SEQUENCE_IDS = 2048
@@ -80,7 +80,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         batch = next((b for b in batches if b.num_rows), None)
         if batch is None:
             return
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         end = np.array([end_id], encoder.dtype).tobytes()
         name = f"{folder}/tokens-{uuid.uuid4().hex}"
         store, path = _open(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 
@@ -77,6 +78,12 @@ class WordEncoder:
         return [np.array(x.ids, self.dtype) for x in found]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a vocabulary; a worker keeps it, and the words it knows, from task to task."""
+    return WordEncoder(path)
+
+
 def default_vocabulary() -> str:
     """The word vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -6,8 +6,8 @@ import math
 
 import numpy as np
 import pytest
-from conftest import assert_matches_sql
 from pyspark.sql import functions as F
+from table_checks import assert_matches_sql
 
 from tidemark.operators import drift
 from tidemark.plans import drift_reports as reports

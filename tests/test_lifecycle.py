@@ -6,8 +6,9 @@ import uuid
 
 import numpy as np
 import pytest
-from conftest import assert_matches_sql, normalise
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from table_checks import assert_matches_sql, normalise
 
 from tidemark.operators import drift
 from tidemark.operators.features import PREPARATION, conform, fit_recipe
@@ -151,3 +152,44 @@ def test_retrain_gate_matches_one_batch_at_a_time(spark, sf001):
         assert (row.rows_after, row.model_version) == (n_rows, version)
     assert [got[i].drifted for i in (5, 3, 4, 1, 6)] == [False, True, False, True, False]
     assert len(got) == 5
+
+
+def test_stopped_retraining_goes_on_where_it_stopped(spark, sf001, monkeypatch):
+    base = spark.read.parquet(f"{sf001}/passengers.parquet")
+    # Made-up batches: each is shifted against all before it, so each is merged.
+    shifted = [
+        base.select(
+            F.lit(i).cast("long").alias("batch_id"), F.lit(f"2026-02-0{i}").cast("timestamp").alias("received_at"),
+            *[(F.col("age") + 40 * i).alias("age") if c == "age" else F.col(c) for c in base.columns],
+        )
+        for i in (1, 2)
+    ]
+    batches, train = shifted[0].unionByName(shifted[1]), _stub_trainer(spark, sf001)
+    want = lifecycle.retrain_on_drift(spark, base, batches, _dir(spark, "whole"), train=train)
+    work, write, allowed = _dir(spark, "stopped"), DataFrameWriter.parquet, 0
+
+    class Stopped(Exception):
+        pass
+
+    while True:
+        allowed += 1
+        left = [allowed]
+
+        def write_and_stop(self, *args, left=left, **options):
+            write(self, *args, **options)
+            left[0] -= 1
+            if not left[0]:
+                raise Stopped
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", write_and_stop)
+        try:
+            got = lifecycle.retrain_on_drift(spark, base, batches, work, train=train)
+            break
+        except Stopped:
+            continue
+    monkeypatch.undo()
+    assert allowed > 3
+    assert normalise(got.toPandas()) == normalise(want.toPandas())
+    assert model_store.latest_complete(spark, f"{work}/models").number == 3
+    table = lifecycle.MergedTable(spark, f"{work}/training")
+    assert table.snapshot().count() == base.count() + lifecycle.batch_rows(batches).count()

@@ -26,7 +26,7 @@ ROWS = [
     (5, 3, "a", float("nan"), 0, 0, None, "S"),
     (6, 2, "a", 50.0, 0, 0, 20.0, "Q"),
     (7, 4, "z", None, 0, 0, None, "X"),
-    (8, 1, "b", 17.0, 1, 2, 100.0, None),
+    (8, 2, "a", 28.0, 2, 1, 45.0, None),
 ]
 PREPARED = {
     1: [20, 1, 0, 10, 0, 0, 0, 0],
@@ -36,7 +36,7 @@ PREPARED = {
     5: [35, 0, 0, 32, 1, 0, 0, 0],
     6: [50, 0, 0, 20, 1, 0, 2, 2],
     7: [35, 0, 0, 32, 1, 2, 3, 3],
-    8: [17, 1, 2, 100, 0, 1, 0, 1],
+    8: [28, 2, 1, 45, 0, 0, 0, 2],
 }
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql
 from pyspark.sql import functions as F
+from table_checks import assert_matches_sql
 
 from tidemark.functions.fingerprint import fingerprint
 from tidemark.operators import cleaning

@@ -5,8 +5,8 @@ from __future__ import annotations
 import uuid
 
 import pytest
-from conftest import assert_matches_sql, normalise
 from pyspark.sql import functions as F
+from table_checks import assert_matches_sql, normalise
 
 from tidemark.operators import training
 from tidemark.operators.features import conform
@@ -60,6 +60,16 @@ def test_restart_with_new_data_neither_loses_nor_repeats(spark, sf001, name):
     assert_matches_sql(final, root, getattr(streams, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("name", ["dedupe_requests_stream", "rejected_request_reasons", "request_counts_windowed", "request_drift_daily"])
+def test_order_of_arrival_does_not_matter(spark, sf001, name):
+    root, add = _split_table(spark, sf001, 2)
+    out = f"{checkpoint_root(spark)}/test-out-{uuid.uuid4().hex}"
+    for newest_first in (1, 0):
+        add(newest_first)
+        final = getattr(streams, name)(spark, root, out=out)
+    assert_matches_sql(final, root, getattr(streams, name.upper() + "_SQL"))
+
+
 def test_score_stream_equals_batch_scoring(spark, sf001):
     model = model_jobs.fixed_classifier(spark, sf001)
     models = f"{checkpoint_root(spark)}/test-stream-models-{uuid.uuid4().hex}"

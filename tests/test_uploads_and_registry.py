@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 
 from tidemark.plans import registry_reports, upload_reports
 from tidemark.sources import csv_lines

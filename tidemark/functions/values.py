@@ -36,3 +36,12 @@ def utc_date(ts) -> Column:
 def millis_between(start, end) -> Column:
     """``end - start`` in milliseconds, as a double."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))).cast("double") / F.lit(1000.0)
+
+
+#: A number as people write it: no type suffixes, hexadecimal digits or names of infinity.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def decimal_number(text: Column) -> Column:
+    """Decimal text as a double; NULL for any other text."""
+    return F.when(text.rlike(DECIMAL_TEXT), F.trim(text).try_cast("double"))

@@ -1,22 +1,16 @@
 """Streaming jobs over the scoring-request log.
 
 Each job reads ``score_requests`` as a stream, runs it to the end of the
-available data with a checkpoint, restarts once from that checkpoint (which
-must neither lose nor repeat output), and returns the final result read back
-from its sinks. Sinks and checkpoints live in ``out``, by default a fresh
+available data with a checkpoint and returns the final result read back from
+its sinks, which does not depend on the order in which rows arrive. Sinks and checkpoints live in ``out``, by default a fresh
 folder of the shared checkpoint directory; calling a job again with the same
 ``out`` continues the stream from where it stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tidemark.functions.values import utc_date
 from tidemark.operators import drift, training
@@ -27,7 +21,7 @@ from tidemark.plans.request_reports import DEDUPE_REQUESTS_SQL, TYPED_COLUMNS, T
 from tidemark.session import new_job_dir
 from tidemark.sources import model_store
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming.sinks import epoch_writer, latest_per_key, read_output, run_to_end
+from tidemark.streaming.sinks import epoch_writer, read_output, run_to_end
 
 REQUEST_COLUMNS = ["request_id", "client_id", "received_at"]
 
@@ -82,108 +76,63 @@ def score_stream(spark: SparkSession, root: str, model_root: str | None = None,
     return read_output(spark, out, "scored", result_schema).drop("epoch")
 
 
-FIRST_ARRIVAL_STATE = StructType([StructField("seen", BooleanType())])
-
-
 def dedupe_requests_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The first arrival of every request_id, emitted once, across restarts.
+    """The earliest arrival of every request_id, in whatever order and batches the rows come.
 
-    State is one flag per request_id seen; a request's rows within one batch
-    are compared in pandas, and later arrivals of a seen id emit nothing.
+    Each micro-batch writes its earliest row per request; the earliest of those is
+    taken on reading, so nothing is held in streaming state.
     """
     out = out or new_job_dir(spark, "dedupe_requests_stream")
     cols = ["request_id", "client_id", "sent_at", "received_at", "body"]
-
-    # Defined here so that it is shipped to executors by value, with no copy of
-    # this package needed there.
-    def first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        state.update((True,))
-        yield rows.sort_values("received_at", kind="stable").head(1)
-
+    row = F.struct("received_at", "sent_at", "client_id", "body")
+    earliest = lambda rows: rows.groupBy("request_id").agg(F.min(row).alias("row")).select("request_id", "row.*")
     stream = stream_table(spark, root, "score_requests").select(*cols)
-    firsts = stream.groupBy("request_id").applyInPandasWithState(
-        first_arrival, stream.schema, FIRST_ARRIVAL_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    run_to_end(
-        lambda: firsts.writeStream.format("parquet").option("path", f"{out}/firsts").outputMode("append"),
-        f"{out}/checkpoint",
-    )
-    return spark.read.parquet(f"{out}/firsts").select(*cols)
+    writer = epoch_writer(out, {"firsts": earliest})
+    run_to_end(lambda: stream.writeStream.foreachBatch(writer), f"{out}/checkpoint")
+    return earliest(read_output(spark, out, "firsts", stream.schema)).select(*cols)
 
 
-HOUR = "1 hour"
+def _summed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Counts of all epochs, added up."""
+    return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def request_counts_windowed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Requests per UTC hour of sending; rows received an hour or more after their window closed are late.
 
-    Counted rows feed a watermarked aggregation whose state is dropped once a
-    window can no longer change; late rows are counted through a side sink.
+    Whether a row is late depends on the row alone, so each micro-batch writes
+    partial counts and the sum does not depend on the order of arrival.
     """
     out = out or new_job_dir(spark, "request_counts_windowed")
     rows = stream_table(spark, root, "score_requests").where(F.col("sent_at").isNotNull())
-    w = F.window("sent_at", HOUR)
-    tagged = rows.select("request_id", "sent_at", "received_at", w.alias("w")).withColumn(
-        "late", F.col("received_at") >= F.col("w.end") + F.expr("INTERVAL 1 HOUR")
-    )
-    counted = (
-        tagged.where(~F.col("late"))
-        .withWatermark("sent_at", HOUR)
-        .groupBy(F.window("sent_at", HOUR).alias("w"), "request_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), "request_id", "n")
-    )
-    run_to_end(
-        lambda: counted.writeStream.outputMode("update").foreachBatch(epoch_writer(out, {"counted": lambda b: b})),
-        f"{out}/checkpoint_counted",
-    )
-    late = tagged.where("late").select(F.col("w.start").alias("window_start"), "request_id")
-    run_to_end(
-        lambda: late.writeStream.format("parquet").option("path", f"{out}/late").outputMode("append"),
-        f"{out}/checkpoint_late",
-    )
-    per_request = latest_per_key(
-        read_output(spark, out, "counted", "window_start timestamp, request_id bigint, n bigint"),
-        ["window_start", "request_id"],
-    )
-    main = per_request.groupBy("window_start").agg(
-        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_requests")
+    w = F.window("sent_at", "1 hour")
+    tagged = rows.select("request_id", "received_at", w.alias("w")).select(
+        F.col("w.start").alias("window_start"),
+        "request_id",
+        (F.col("received_at") >= F.col("w.end") + F.expr("INTERVAL 1 HOUR")).alias("late"),
     )
-    late_counts = spark.read.parquet(f"{out}/late").groupBy("window_start").agg(F.count(F.lit(1)).alias("n_late"))
-    return main.join(late_counts, "window_start", "full").select(
-        "window_start",
-        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce("n_requests", F.lit(0)).cast("long").alias("n_requests"),
-        F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"),
+    keys = ["window_start", "late", "request_id"]
+    writer = epoch_writer(out, {"counts": lambda b: b.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))})
+    run_to_end(lambda: tagged.writeStream.foreachBatch(writer), f"{out}/checkpoint")
+    counts = read_output(spark, out, "counts", "window_start timestamp, late boolean, request_id bigint, n bigint")
+    on_time = ~F.col("late")
+    return _summed(counts, *keys).groupBy("window_start").agg(
+        F.coalesce(F.sum(F.when(on_time, F.col("n"))), F.lit(0)).alias("n_rows"),
+        F.count(F.when(on_time, F.lit(1))).alias("n_requests"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("n"))), F.lit(0)).alias("n_late"),
     )
 
 
-DAY = "1 day"
-
-
 def rejected_request_reasons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rejected requests per UTC day of receipt and failing field, with distinct clients."""
     out = out or new_job_dir(spark, "rejected_request_reasons")
     rejected = _typed_stream(spark, root).where(~F.col("valid"))
-    per_client = (
-        rejected.select("received_at", "client_id", F.explode("errors").alias("field"))
-        .withWatermark("received_at", HOUR)
-        .groupBy(F.window("received_at", DAY).alias("w"), "field", "client_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("day_start"), "field", "client_id", "n")
-    )
-    run_to_end(
-        lambda: per_client.writeStream.outputMode("update").foreachBatch(epoch_writer(out, {"counts": lambda b: b})),
-        f"{out}/checkpoint",
-    )
-    final = latest_per_key(
-        read_output(spark, out, "counts", "day_start timestamp, field string, client_id bigint, n bigint"),
-        ["day_start", "field", "client_id"],
-    )
-    return final.groupBy(utc_date("day_start").alias("day"), "field").agg(
+    reasons = rejected.select(utc_date("received_at").alias("day"), "client_id", F.explode("errors").alias("field"))
+    keys = ["day", "field", "client_id"]
+    writer = epoch_writer(out, {"counts": lambda b: b.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))})
+    run_to_end(lambda: reasons.writeStream.foreachBatch(writer), f"{out}/checkpoint")
+    counts = read_output(spark, out, "counts", "day date, field string, client_id bigint, n bigint")
+    return _summed(counts, *keys).groupBy("day", "field").agg(
         F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_clients")
     )
 
@@ -192,35 +141,24 @@ def request_drift_daily(spark: SparkSession, root: str, out: str | None = None)
     """Per UTC day of sending, drift of valid request ages from the training passengers' ages.
 
     Rows received more than 24 hours after sending are late: they go to a side
-    sink and are not used. Each day's age counts are kept as watermarked
-    streaming state; the distances are computed from the final counts.
+    sink and are not used. Each micro-batch writes its age counts; the distances
+    are computed from their sums.
     """
     out = out or new_job_dir(spark, "request_drift_daily")
     typed = _typed_stream(spark, root).where(F.col("valid") & F.col("sent_at").isNotNull())
     late = F.col("received_at") > F.col("sent_at") + F.expr("INTERVAL 24 HOURS")
-    used = typed.where(~late)
-    counts = (
-        used.withWatermark("sent_at", "24 hours")
-        .groupBy(F.window("sent_at", DAY).alias("w"), "age")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("day_start"), "age", "n")
-    )
-    run_to_end(
-        lambda: counts.writeStream.outputMode("update").foreachBatch(epoch_writer(out, {"counts": lambda b: b})),
-        f"{out}/checkpoint_counts",
-    )
-    run_to_end(
-        lambda: typed.where(late)
-        .select("request_id", "sent_at", "received_at")
-        .writeStream.format("parquet")
-        .option("path", f"{out}/late")
-        .outputMode("append"),
-        f"{out}/checkpoint_late",
-    )
-    final = latest_per_key(
-        read_output(spark, out, "counts", "day_start timestamp, age double, n bigint"), ["day_start", "age"]
+    rows = typed.select("request_id", "sent_at", "received_at", "age", late.alias("late"))
+    day = utc_date("sent_at").alias("day")
+    writer = epoch_writer(
+        out,
+        {
+            "counts": lambda b: b.where("NOT late").groupBy(day, "age").agg(F.count(F.lit(1)).alias("n")),
+            "late": lambda b: b.where("late").select("request_id", "sent_at", "received_at"),
+        },
     )
-    new = final.select(utc_date("day_start").alias("day"), F.lit("age").alias("column"), F.col("age").alias("x"), F.col("n").alias("w"))
+    run_to_end(lambda: rows.writeStream.foreachBatch(writer), f"{out}/checkpoint")
+    counts = _summed(read_output(spark, out, "counts", "day date, age double, n bigint"), "day", "age")
+    new = counts.select("day", F.lit("age").alias("column"), F.col("age").alias("x"), F.col("n").alias("w"))
     base = drift.long_values(read_table(spark, root, "passengers"), ["age"])
     verdicts = drift.drift_against_base(base, new, ["day"])
     return verdicts.select("day", "n_new", "js_distance", "drifted")

@@ -174,7 +174,7 @@ def test_fit_recipe_uses_only_usable_rows(spark):
     bad = ROWS + [(9, 1, "zz", 1.0, None, 0, 1000.0, "Q")]
     model = fit_recipe(spark.createDataFrame(bad, SCHEMA), TRAINING)
     means = model.stages[0].surrogateDF.first()
-    assert means.fare == pytest.approx((10 + 70 + 10 + 50 + 20 + 100) / 6)
+    assert means.fare == pytest.approx((10 + 70 + 10 + 50 + 20 + 45) / 6)
 
 
 def test_evaluate_on_batches_matches_direct_scoring(spark, sf001):

@@ -29,7 +29,7 @@ def invented(seed: int, words: int) -> str:
 
 
 SHARED = invented(99, 60)
-TEXTS = [invented(1, 120), invented(1, 120), invented(2, 90) + "\n" + SHARED, SHARED + " " + invented(3, 80), None, "", "  ", "one two", "one two", invented(4, 3000), "a" * 700, "<|endoftext|> it's\tok\u00a0É", invented(1, 119) + " other"]
+TEXTS = [invented(1, 120), invented(1, 120), invented(2, 90) + "\n" + SHARED, SHARED + " " + invented(3, 80), None, "", "  ", "one two", "one two", invented(4, 3000), "a" * 700, "<|endoftext|> it's\tok\u00a0É", invented(1, 119) + " other", "<|ENDOFTEXT|> ΣΑΣ. J\u030c, a_. 3, 4. ², !. İx.\nend."]
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def token_ids():
 def test_word_encoder_equals_whole_text_encoding(token_ids):
     encoder = WordEncoder(default_vocabulary())
     for _ in range(2):  # unknown words, then known ones
-        assert [np.frombuffer(encoder.encode(t), encoder.dtype).tolist() for t in TEXTS] == [x[:-1].tolist() for x in token_ids]
+        assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(TEXTS)] == [x[:-1].tolist() for x in token_ids]
 
 
 def test_token_files_round_trip(spark, docs, token_ids):

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import text_slices
 from tidemark.llm.tokens import word_encoder
 from tidemark.session import new_job_dir
 
@@ -55,7 +56,7 @@ def projections(n_ids: int) -> np.ndarray:
 
 def curve_keys(texts: list[np.ndarray], directions: np.ndarray) -> np.ndarray:
     """The curve position of each text's token vector, scaled to unit length."""
-    points = np.array([directions[ids].sum(0, dtype=np.float64) for ids in texts]).reshape(-1, DIMENSIONS)
+    points = np.array([np.ones(len(ids), np.float32) @ directions.take(ids, 0) for ids in texts], np.float64).reshape(-1, DIMENSIONS)
     points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-12
     return hilbert_keys(((points + 1) * ((1 << BITS) - 1) / 2).round(), BITS)
 
@@ -66,13 +67,11 @@ def encode_with_keys(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
         end, directions = np.array([end_id], encoder.dtype).tobytes(), projections(encoder.size)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                ids = [encoder.encode(text.as_py()) for text in part["text"]]
-                keys = curve_keys([np.frombuffer(x, encoder.dtype) for x in ids], directions)
-                width = pa.array([encoder.dtype.itemsize] * len(ids), pa.int32())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["shard"], pa.array(keys, pa.int64()), width, pa.array([x + end for x in ids], pa.binary())], names=["doc_id", "shard", "key", "width", "ids"])
+        for part in text_slices(batches, "text"):
+            ids = encoder.encode(part["text"].to_pylist())
+            keys = curve_keys([np.frombuffer(x, encoder.dtype) for x in ids], directions)
+            width = pa.array([encoder.dtype.itemsize] * len(ids), pa.int32())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["shard"], pa.array(keys, pa.int64()), width, pa.array([x + end for x in ids], pa.binary())], names=["doc_id", "shard", "key", "width", "ids"])
 
     return docs.mapInArrow(encode, "doc_id long, shard string, key long, width int, ids binary")
 

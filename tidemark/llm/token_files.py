@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import text_slices
 from tidemark.llm.tokens import word_encoder
 from tidemark.session import materialize
 
@@ -77,7 +78,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch = next((b for b in batches if b.num_rows), None)
+        slices = text_slices(batches, "text")
+        batch = next(slices, None)
         if batch is None:
             return
         encoder = word_encoder(vocabulary)
@@ -90,14 +92,13 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
             out, index = _SequenceWriter(data, encoder.dtype, length), pa.ipc.new_file(places, INDEX)
             while batch is not None:
                 starts = []
-                for text in batch["text"]:
+                for ids in encoder.encode(batch["text"].to_pylist()):
                     starts.append(out.n_ids)
-                    out.add(encoder.encode(text.as_py()) + end)
+                    out.add(ids + end)
                 sizes = np.diff([*starts, out.n_ids])
-                if starts:
-                    index.write_batch(pa.record_batch([batch["doc_id"], pa.array(starts), pa.array(sizes)], schema=INDEX))
+                index.write_batch(pa.record_batch([batch["doc_id"], pa.array(starts), pa.array(sizes)], schema=INDEX))
                 n_docs += batch.num_rows
-                batch = next(batches, None)
+                batch = next(slices, None)
             out.close()
             index.close()
         yield pa.RecordBatch.from_pydict({"file": [name], "first_doc": [first[0]], "first_text_hash": [first[1]], "n_docs": [n_docs], "n_tokens": [out.n_ids]})

@@ -3,16 +3,31 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 
 #: Encoded words kept per worker before the cache starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
+#: A full stop or comma between a letter or digit and white space is a token of its own.
+_STOP = re.compile(r"\.(?<=[^\W_]\.)(?=\s)")
+_COMMA = re.compile(r",(?<=[^\W_],)(?=\s)")
+
+
+def _words(text: str) -> list[str]:
+    """The words of ``text``, in lower case where that can't change their ids."""
+    if "Σ" not in text and "<|" not in text and is_normalized("NFC", text):
+        lower = text.lower()
+        text = lower if is_normalized("NFC", lower) else text
+    return _COMMA.sub(" ,", _STOP.sub(" .", text)).replace("\n", " ").split(" ")
 
 
 class WordEncoder:
-    """Encodes texts with a vocabulary whose tokens never cross white space.
+    """Encodes texts with a lower-case vocabulary whose tokens never cross white space.
 
     Such a vocabulary gives a text the ids of its words, one after the other,
     so each distinct word is encoded once and looked up afterwards. ``width`` is
@@ -28,50 +43,32 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self._ends_word = np.zeros(self.size, bool)
         self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self._marks = {mark: self._ids([mark])[0].tobytes() for mark in ".,"}
         self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text``; none for NULL or blank text."""
-        if not text:
-            return b""
-        words = text.replace("\n", " ").split(" ")
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text; none for NULL or blank text. New words are encoded together."""
+        words = [_words(text) if text else [""] for text in texts]
         known = self._known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            pass
-        new = {w for w in words if w not in known}
+        new = set(chain.from_iterable(words)).difference(known)
         if len(known) + 2 * len(new) > CACHED_WORDS:
             known.clear()
-            new = set(words)
-        self._learn(new)
-        return b"".join(map(known.__getitem__, words))
+            new = set(chain.from_iterable(words))
+        if new:
+            self._learn(new)
+        return [b"".join(map(known.__getitem__, own)) for own in words]
 
     def _learn(self, words: set[str]) -> None:
-        # A word of letters, whatever its case, is encoded once; a full stop or
-        # comma after it is a token of its own.
-        known, stems, whole = self._known, {}, []
-        for word in words:
-            tail = word[-1:] if word[-1:] in (".", ",") else ""
-            stem = word[: len(word) - len(tail)].lower()
-            if stem.isalpha() and "Σ" not in word:
-                stems[word] = stem, tail
-            else:
-                whole.append(word)
-        new = list({stem for stem, _ in stems.values() if stem not in known})
-        ids = self._ids([" ".join(new)])[0]
+        # Words of letters are encoded in one go: each ends with the one token that closes a word.
+        known, letters = self._known, [word for word in words if word.isalpha()]
+        whole = list(words.difference(letters))
+        ids = self._ids([" ".join(letters)])[0]
         ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) == len(new):
-            packed, size = ids.tobytes(), ids.itemsize
-            bounds = [0, *(ends * size).tolist()]
-            known.update((stem, packed[a:b]) for stem, a, b in zip(new, bounds, bounds[1:], strict=False))
+        if len(ends) == len(letters):
+            packed, bounds = ids.tobytes(), (ends * ids.itemsize).tolist()
+            known.update((word, packed[a:b]) for word, a, b in zip(letters, [0, *bounds], bounds, strict=False))
         else:
-            whole += new
-        for word, found in zip(whole, self._ids(whole), strict=True):
-            known[word] = found.tobytes()
-        for word, (stem, tail) in stems.items():
-            known[word] = known[stem] + (self._marks[tail] if tail else b"")
+            whole += letters
+        known.update((word, found.tobytes()) for word, found in zip(whole, self._ids(whole), strict=True))
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -89,7 +89,9 @@ def test_repeated_spans_match_brute_force(docs, monkeypatch, keep_first, busy):
     assert sorted(map(tuple, repeated_spans.removal_report(docs, keep_first).collect())) == want
 
 
-def test_near_duplicates_match_brute_force(docs):
+@pytest.mark.parametrize("leaders", [(), (2, 3)])  # without leaders, buckets are compared member by member
+def test_near_duplicates_match_brute_force(docs, monkeypatch, leaders):
+    monkeypatch.setattr(near_duplicates, "LEADERS", leaders)
     bags = []
     for text in TEXTS:
         words = (text or "").lower().split()

@@ -29,6 +29,10 @@ BANDS, BAND_REGISTERS = 24, 4
 REGISTERS = BANDS * BAND_REGISTERS
 #: Estimates vary by 0.04 around the true value; pairs this far below the threshold are not looked at.
 ESTIMATE_MARGIN = 0.16
+#: Members of a bucket that are compared with each other; those of larger ones meet other leaders each turn.
+BUSY_BUCKET = 100
+#: Leaders of a bucket in each turn. After the first, few texts are left to compare with many.
+LEADERS = (2, 16, 16)
 CACHED_WORDS = 500_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -167,15 +171,57 @@ def _overlapping(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of classes whose texts are similar enough."""
+    for side in "ab":
+        pairs = pairs.join(classes.select(F.col("class_id").alias(side), F.col("signature").alias(f"sig_{side}")), side)
+    likely = materialize(_estimated(pairs, similarity - ESTIMATE_MARGIN))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = texts.join(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+    for side in "ab":
+        likely = likely.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return materialize(_overlapping(likely, similarity).distinct())
+
+
+def _unsettled(banded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (band, a, group_id, busy) of the buckets that hold more than one group."""
+    placed = banded.join(groups.select(F.col("class_id").alias("a"), "group_id"), "a", "left").withColumn("group_id", F.coalesce("group_id", "a"))
+    mixed = placed.groupBy("band").agg((F.count("*") > BUSY_BUCKET).alias("busy"), F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
+    return materialize(placed.join(mixed.select("band", "busy"), "band"))
+
+
+def _led(members: DataFrame, turn: int) -> DataFrame:
+    """Members of a bucket with those of its leaders that are in other groups."""
+    hashes = [F.xxhash64(F.lit(turn), F.lit(k), "a", *["band"] * (turn > 0)) for k in range(LEADERS[turn])]
+    leader = F.struct(F.col("a").alias("b"), F.col("group_id").alias("other"))
+    leaders = members.groupBy("band").agg(F.array_distinct(F.array(*(F.min_by(leader, h) for h in hashes))).alias("leaders"))
+    pairs = members.join(leaders, "band").select("a", F.expr("inline(filter(leaders, x -> x.other != group_id))"))
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _apart(members: DataFrame) -> DataFrame:
+    """All pairs that share a bucket of up to ``BUSY_BUCKET`` members but no group."""
+    few = members.where("NOT busy")
+    other = few.select("band", F.col("a").alias("b"), F.col("group_id").alias("other"))
+    return few.join(other, "band").where("group_id < other").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _grouped(links: DataFrame) -> DataFrame:
+    return connected_components(links).select(F.col("node").alias("class_id"), F.col("component").alias("group_id"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of near duplicates among ``docs`` (doc_id, text), one row per document.
 
     Returns doc_id, class_id (the smallest doc_id with the same text), n_links
     (verified links of that class to others), group_id (the smallest doc_id
     reachable by links) and kept (doc_id = group_id). Equal texts are one class and
-    are compared once. Within a bucket each text is paired with two leaders, picked by
-    different hashes and so different from band to band, never with all others. Blank
-    texts, NULL included, are copies of each other only if they are equal.
+    are compared once. Within a bucket each text is paired with a few leaders, other ones
+    each turn, which joins nearly all that belongs together. Members of a bucket still
+    in different groups are then compared with each other, unless it holds more than
+    ``BUSY_BUCKET`` texts: there a text that is just similar enough to very few others,
+    and to no leader, can stay apart. Blank texts, NULL included, are copies of each
+    other only if they are equal.
     """
     spark = docs.sparkSession
     folder = new_job_dir(spark, "signatures")
@@ -185,20 +231,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     classes = materialize(classes)
 
     banded = classes.select(F.col("class_id").alias("a"), F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.array_distinct(F.array(*(F.min_by("a", F.xxhash64(F.lit(seed), "a")) for seed in (1, 2)))).alias("leaders"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(leaders, "band").select("a", F.explode("leaders").alias("b")).where("a != b")
-    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    for side in "ab":
-        pairs = pairs.join(classes.select(F.col("class_id").alias(side), F.col("signature").alias(f"sig_{side}")), side)
-    likely = materialize(_estimated(pairs, similarity - ESTIMATE_MARGIN))
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    texts = texts.join(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
-    for side in "ab":
-        likely = likely.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    links = materialize(_overlapping(likely, similarity).distinct())
+    links = spark.createDataFrame([], "a long, b long")
+    groups = classes.select("class_id", F.col("class_id").alias("group_id"))
+    for turn in range(len(LEADERS) + 1):
+        members = _unsettled(banded, groups)
+        pairs = _led(members, turn) if turn < len(LEADERS) else _apart(members)
+        links = links.union(_verified(pairs, classes, docs, similarity))
+        groups = _grouped(links)
 
-    groups = connected_components(links).select(F.col("node").alias("class_id"), F.col("component").alias("group_id"))
     degree = links.select(F.explode(F.array("a", "b")).alias("class_id")).groupBy("class_id").agg(F.count("*").alias("n_links"))
     named = classes.select("text_key", "class_id").join(groups, "class_id", "left").join(degree, "class_id", "left")
     group = F.coalesce("group_id", "class_id")

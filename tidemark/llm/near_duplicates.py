@@ -32,7 +32,7 @@ ESTIMATE_MARGIN = 0.16
 #: Members of a bucket that are compared with each other; those of larger ones meet other leaders each turn.
 BUSY_BUCKET = 100
 #: Leaders of a bucket in each turn. After the first, few texts are left to compare with many.
-LEADERS = (2, 16, 16)
+LEADERS = (2, 16)
 CACHED_WORDS = 500_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -236,8 +236,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     for turn in range(len(LEADERS) + 1):
         members = _unsettled(banded, groups)
         pairs = _led(members, turn) if turn < len(LEADERS) else _apart(members)
-        links = links.union(_verified(pairs, classes, docs, similarity))
-        groups = _grouped(links)
+        found = _verified(pairs, classes, docs, similarity)
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = _grouped(links)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("class_id")).groupBy("class_id").agg(F.count("*").alias("n_links"))
     named = classes.select("text_key", "class_id").join(groups, "class_id", "left").join(degree, "class_id", "left")

@@ -129,6 +129,19 @@ def test_embedding_links_match_brute_force(spark):
     assert [r.component_id for r in got[60:80]] == list(range(20))
 
 
+@pytest.mark.parametrize("dims", [16, 64])
+def test_embedding_links_are_found_in_long_substrings(spark, monkeypatch, dims):
+    monkeypatch.setattr(embedding_duplicates, "LEAST_PART_BITS", 22)  # as with millions of vectors
+    draw = np.random.default_rng(4)
+    one, turn = draw.standard_normal((2, 500, dims))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    turn -= (one * turn).sum(1, keepdims=True) * one
+    two = 0.951 * one + (1 - 0.951**2) ** 0.5 * turn / np.linalg.norm(turn, axis=1, keepdims=True)
+    rows = spark.createDataFrame(list(enumerate(np.vstack([one, two]).tolist())), "vec_id long, embedding array<double>")
+    linked = embedding_duplicates.link_embeddings(rows).where("vec_id >= 500 AND component_id = vec_id - 500").count()
+    assert linked >= 490
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     links = [(i, i + 1) for i in range(20)] + [(30, 31), (31, 32), (32, 30), (40, 40)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

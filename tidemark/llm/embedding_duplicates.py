@@ -3,8 +3,10 @@
 Iterative quantisation turns the principal axes of the vectors until the signs
 of the coordinates lose as little as possible, which gives balanced codes whose
 Hamming distance follows the angle. Codes are cut into substrings, one table for
-each; close vectors agree in some substring up to one bit. Pairs found that way
-are filtered by the whole code and decided by the cosine of the vectors.
+each; close vectors agree in some substring up to one bit. More vectors need longer
+substrings, which agree less often, so there are as many codes as it takes to miss
+few pairs. Pairs found that way are filtered by whole codes and decided by the cosine
+of the vectors.
 """
 
 from __future__ import annotations
@@ -22,20 +24,33 @@ from tidemark.session import materialize
 COSINE = 0.95
 #: Vectors the rotations are fitted on, at most; every vector is coded and indexed.
 TRAINING_VECTORS = 10_000
-ROTATIONS = 2
 CODE_BITS = 64
+#: Bits of a substring, at least; a table has about as many places as there are vectors.
+LEAST_PART_BITS = 16
+#: Share of the pairs at the threshold that may agree in no substring.
+MISSED = 0.005
+#: Codes that are compared as a whole.
+COMPARED_CODES = 2
 #: Bits by which codes of linked vectors may differ: five deviations above the mean at the threshold.
 CODE_DISTANCE = 19
 
 
+def rotations_needed(part_bits: int, cosine: float) -> int:
+    """Codes whose substrings together miss at most ``MISSED`` of the pairs at ``cosine``."""
+    differs = np.arccos(np.clip(cosine, -1, 1)) / np.pi  # a bit is the side of a plane
+    found = (1 - differs) ** part_bits + part_bits * differs * (1 - differs) ** (part_bits - 1)
+    tables = np.log(MISSED) / np.log1p(-found) if found < 1 else 1
+    return max(COMPARED_CODES, int(np.ceil(tables / (CODE_BITS // part_bits))))
+
+
 def learn_rotation(sample: np.ndarray, bits: int, seed: int, rounds: int = 50) -> np.ndarray:
     """Projection whose signs are the code: principal axes, then iterative quantisation."""
     dims = sample.shape[1]
-    _, axes = np.linalg.eigh(sample.T @ sample)
-    axes = axes[:, ::-1][:, : min(bits, dims)]
     random = np.random.default_rng(seed)
-    if bits > dims:  # short vectors: more directions than axes
-        return np.hstack([axes, np.linalg.qr(random.standard_normal((dims, dims)))[0]] * (bits // dims + 1))[:, :bits]
+    if bits > dims:  # short vectors: more directions than axes, all different so that no substring repeats another
+        return np.hstack([np.linalg.qr(random.standard_normal((dims, dims)))[0] for _ in range(-(-bits // dims))])[:, :bits]
+    _, axes = np.linalg.eigh(sample.T @ sample)
+    axes = axes[:, ::-1][:, :bits]
     turned = sample @ axes
     rotation, _ = np.linalg.qr(random.standard_normal((bits, bits)))
     for _ in range(rounds):
@@ -78,9 +93,9 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     sample = [r[0] for r in classes.orderBy(F.xxhash64("id")).limit(TRAINING_VECTORS).select("embedding").collect()]
     n_classes = classes.count()
-    part_bits = min(32, max(16, int(np.ceil(np.log2(n_classes + 1)))))
+    part_bits = min(32, max(LEAST_PART_BITS, int(np.ceil(np.log2(n_classes + 1)))))
     trained = _unit(sample, dims)
-    rotations = [learn_rotation(trained, CODE_BITS, seed) for seed in range(ROTATIONS)] if len(sample) > 1 else []
+    rotations = [learn_rotation(trained, CODE_BITS, seed) for seed in range(rotations_needed(part_bits, cosine))] if len(sample) > 1 else []
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,11 +109,12 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         tables = CODE_BITS // part_bits
         part = lambda c, t: f"shiftrightunsigned({c}, {t * part_bits}) & {(1 << part_bits) - 1}L"
         entries = ", ".join(f"named_struct('t', {i * tables + t}, 'part', {part(c, t)})" for i, c in enumerate(names) for t in range(tables))
-        index = coded.select("id", *names, F.expr(f"inline(array({entries}))"))
+        compared = names[:COMPARED_CODES]
+        index = coded.select("id", *compared, F.expr(f"inline(array({entries}))"))
         flips = ", ".join(["0L", *(f"{1 << b}L" for b in range(part_bits))])
-        probes = index.select(F.col("id").alias("other"), *(F.col(c).alias(f"o_{c}") for c in names), "t", F.expr(f"explode(transform(array({flips}), f -> part ^ f))").alias("part"))
-        distance = " + ".join(f"bit_count({c} ^ o_{c})" for c in names)
-        near = index.join(probes, ["t", "part"]).where(f"id < other AND {distance} <= {CODE_DISTANCE * len(names)}").select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+        probes = index.select(F.col("id").alias("other"), *(F.col(c).alias(f"o_{c}") for c in compared), "t", F.expr(f"explode(transform(array({flips}), f -> part ^ f))").alias("part"))
+        distance = " + ".join(f"bit_count({c} ^ o_{c})" for c in compared)
+        near = index.join(probes, ["t", "part"]).where(f"id < other AND {distance} <= {CODE_DISTANCE * len(compared)}").select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
         for side in "ab":
             near = near.join(coded.select(F.col("id").alias(side), F.col("unit").alias(f"unit_{side}")), side)
         product = F.expr("aggregate(zip_with(unit_a, unit_b, (x, y) -> x * y), 0D, (s, x) -> s + x)")

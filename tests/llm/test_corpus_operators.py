@@ -90,8 +90,10 @@ def test_repeated_spans_match_brute_force(docs, monkeypatch, keep_first, busy):
 
 
 @pytest.mark.parametrize("leaders", [(), (2, 3)])  # without leaders, buckets are compared member by member
-def test_near_duplicates_match_brute_force(docs, monkeypatch, leaders):
+@pytest.mark.parametrize("busy", [1, 1000])
+def test_near_duplicates_match_brute_force(docs, monkeypatch, leaders, busy):
     monkeypatch.setattr(near_duplicates, "LEADERS", leaders)
+    monkeypatch.setattr(near_duplicates, "BUSY_BUCKET", busy)
     bags = []
     for text in TEXTS:
         words = (text or "").lower().split()

@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import text_slices
@@ -29,8 +29,10 @@ BANDS, BAND_REGISTERS = 24, 4
 REGISTERS = BANDS * BAND_REGISTERS
 #: Estimates vary by 0.04 around the true value; pairs this far below the threshold are not looked at.
 ESTIMATE_MARGIN = 0.16
-#: Members of a bucket that are compared with each other; those of larger ones meet other leaders each turn.
-BUSY_BUCKET = 100
+#: Members of a bucket that meet in one task; those of larger ones are dealt to several.
+BUSY_BUCKET = 1000
+#: Texts on either side of the pairs that are compared together.
+BLOCK_TEXTS = 1000
 #: Leaders of a bucket in each turn. After the first, few texts are left to compare with many.
 LEADERS = (2, 16)
 CACHED_WORDS = 500_000
@@ -119,8 +121,16 @@ def bag_minhash(doc: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_docs:
     return (best & np.uint64(0xFFFFFFFF)).astype(np.uint32).reshape(n_docs, REGISTERS)
 
 
+def packed(registers: np.ndarray) -> np.ndarray:
+    """The low byte of every register, seven to a 64-bit integer below a zero byte."""
+    wide = np.zeros((len(registers), -(-REGISTERS // 7), 8), np.uint8)
+    low = np.pad(registers.astype(np.uint8), ((0, 0), (0, -REGISTERS % 7)))
+    wide[:, :, :7] = low.reshape(len(registers), -1, 7)
+    return wide.view("<i8")[:, :, 0].astype(np.int64)
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key (equal for equal texts), signature bytes and band keys of every document."""
+    """doc_id, text_key (equal for equal texts), packed signature and band keys of every document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _known_words()
@@ -134,60 +144,69 @@ def signatures(docs: DataFrame) -> DataFrame:
             some = np.bincount(doc, minlength=len(texts)) > 0
             lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(some * BANDS)].astype(np.int32), pa.array(keys[some].ravel().view(np.int64)))
             digest = [xxhash.xxh3_128_digest(text or "") for text in texts]
-            small = registers.astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(digest), pa.array([x.tobytes() for x in small]), lists], names=["doc_id", "text_key", "signature", "bands"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(digest), pa.array(list(packed(registers)), pa.list_(pa.int64())), lists], names=["doc_id", "text_key", "signature", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, text_key binary, signature binary, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, text_key binary, signature array<long>, bands array<long>")
 
 
-def _estimated(pairs: DataFrame, least: float) -> DataFrame:
-    """Pairs whose signatures agree in enough registers."""
-
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, REGISTERS) for c in ("sig_a", "sig_b"))
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(1) >= least))
+def _alike(least: float) -> Column:
+    """Whether the signatures sig_a and sig_b agree in enough registers."""
+    low, high = "35887507618889599L", "36170086419038336L"  # 0x7f and 0x80 in each of seven bytes
+    changed = [f"(sig_a[{i}] ^ sig_b[{i}])" for i in range(-(-REGISTERS // 7))]
+    # Adding 0x7f carries into a byte's top bit unless its lower bits are zero.
+    return F.expr(" + ".join(f"bit_count(((({x} & {low}) + {low}) | {x}) & {high})" for x in changed)) <= (1 - least) * REGISTERS
 
-    return pairs.select("a", "b", "sig_a", "sig_b").mapInArrow(agree, "a long, b long")
 
+def _overlapping(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of ids whose bags of shingles overlap enough: shared counts over joint counts.
 
-def _overlapping(pairs: DataFrame, least: float) -> DataFrame:
-    """Pairs whose bags of shingles overlap enough: shared counts over joint counts."""
+    Ids are dealt into chunks, and the pairs between two chunks are compared together,
+    so that a text is sent and cut into shingles once for many pairs.
+    """
+    ids = materialize(pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct())
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
+    chunk = lambda c: F.pmod(F.xxhash64(c), F.lit(-(-ids.count() // BLOCK_TEXTS) or 1))
+    blocks = pairs.withColumns({"i": F.least(chunk("a"), chunk("b")), "j": F.greatest(chunk("a"), chunk("b"))})
+    sent = blocks.select("i", "j", F.col("a").alias("doc_id")).distinct().union(blocks.select("i", "j", "b").distinct()).distinct().join(texts, "doc_id")
+    rows = sent.selectExpr("i", "j", "doc_id AS a", "CAST(NULL AS LONG) AS b", "coalesce(text, '') AS text").union(blocks.selectExpr("i", "j", "a", "b", "CAST(NULL AS STRING)"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, leader, theirs = _known_words(), None, ()
+        known, block, held = _known_words(), None, {}
         for batch in batches:
             kept = []
-            for b, text_a, text_b in zip(batch["b"].to_pylist(), batch["text_a"], batch["text_b"], strict=True):
-                if b != leader:
-                    _, shingle, count = bags([text_b.as_py()], known)
-                    leader, theirs = b, (shingle, count)
-                _, shingle, count = bags([text_a.as_py()], known)
-                _, i, j = np.intersect1d(shingle, theirs[0], assume_unique=True, return_indices=True)
-                shared = np.minimum(count[i], theirs[1][j]).sum()
-                kept.append(shared >= least * (count.sum() + theirs[1].sum() - shared) > 0)
+            for i, j, a, b, text in zip(*(batch[c].to_pylist() for c in "ijab"), batch["text"], strict=True):
+                if (i, j) != block:
+                    block, held = (i, j), {}
+                if b is None:  # the texts of a block come before its pairs
+                    _, shingle, count = bags([text.as_py()], known)
+                    held[a] = shingle, count, count.sum()
+                    kept.append(False)
+                    continue
+                (ours, count, n), (theirs, other, m) = held[a], held[b]
+                if min(n, m) < least * max(n, m):
+                    kept.append(False)
+                    continue
+                at = np.minimum(theirs.searchsorted(ours), len(theirs) - 1)
+                same = theirs[at] == ours
+                shared = np.minimum(count[same], other[at[same]]).sum()
+                kept.append(bool(shared >= least * (n + m - shared) > 0))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return rows.repartition("i", "j").sortWithinPartitions("i", "j", F.col("b").isNotNull()).mapInArrow(compare, "a long, b long")
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of classes whose texts are similar enough."""
+def _likely(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` (a, b) of classes whose signatures are alike."""
     for side in "ab":
         pairs = pairs.join(classes.select(F.col("class_id").alias(side), F.col("signature").alias(f"sig_{side}")), side)
-    likely = materialize(_estimated(pairs, similarity - ESTIMATE_MARGIN))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    texts = texts.join(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
-    for side in "ab":
-        likely = likely.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return materialize(_overlapping(likely, similarity).distinct())
+    return pairs.where(_alike(least)).select("a", "b")
 
 
 def _unsettled(banded: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members (band, a, group_id, busy) of the buckets that hold more than one group."""
+    """Members (band, a, group_id) of the buckets that hold more than one group."""
     placed = banded.join(groups.select(F.col("class_id").alias("a"), "group_id"), "a", "left").withColumn("group_id", F.coalesce("group_id", "a"))
-    mixed = placed.groupBy("band").agg((F.count("*") > BUSY_BUCKET).alias("busy"), F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
-    return materialize(placed.join(mixed.select("band", "busy"), "band"))
+    mixed = placed.groupBy("band").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
+    return materialize(placed.join(mixed.select("band"), "band"))
 
 
 def _led(members: DataFrame, turn: int) -> DataFrame:
@@ -199,11 +218,18 @@ def _led(members: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _apart(members: DataFrame) -> DataFrame:
-    """All pairs that share a bucket of up to ``BUSY_BUCKET`` members but no group."""
-    few = members.where("NOT busy")
-    other = few.select("band", F.col("a").alias("b"), F.col("group_id").alias("other"))
-    return few.join(other, "band").where("group_id < other").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+def _apart(members: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """All pairs with alike signatures that share a bucket but no group.
+
+    The members of a bucket's largest group only meet those of its other groups.
+    """
+    groups = members.groupBy("band", "group_id").agg(F.count("*").alias("n"))
+    buckets = groups.groupBy("band").agg(F.max_by("group_id", F.struct("n", "group_id")).alias("largest"), F.ceil(F.sum("n") / BUSY_BUCKET).alias("parts"))
+    signed = members.join(classes.select(F.col("class_id").alias("a"), F.col("signature").alias("sig_a")), "a").join(buckets, "band")
+    ours = signed.where("group_id != largest").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    theirs = signed.select("band", F.expr("pmod(xxhash64(a), parts)").alias("part"), F.col("a").alias("b"), F.col("group_id").alias("other"), F.col("sig_a").alias("sig_b"))
+    met = ours.join(theirs, ["band", "part"]).where(F.expr("group_id < other OR other = largest") & _alike(least))
+    return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _grouped(links: DataFrame) -> DataFrame:
@@ -214,14 +240,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """Groups of near duplicates among ``docs`` (doc_id, text), one row per document.
 
     Returns doc_id, class_id (the smallest doc_id with the same text), n_links
-    (verified links of that class to others), group_id (the smallest doc_id
+    (links of that class that were verified while grouping; two texts already in one
+    group are not compared again), group_id (the smallest doc_id
     reachable by links) and kept (doc_id = group_id). Equal texts are one class and
     are compared once. Within a bucket each text is paired with a few leaders, other ones
-    each turn, which joins nearly all that belongs together. Members of a bucket still
-    in different groups are then compared with each other, unless it holds more than
-    ``BUSY_BUCKET`` texts: there a text that is just similar enough to very few others,
-    and to no leader, can stay apart. Blank texts, NULL included, are copies of each
-    other only if they are equal.
+    each turn, which joins most of what belongs together. Members of a bucket still in
+    different groups are then all compared with each other, however many it holds. Blank
+    texts, NULL included, are copies of each other only if they are equal.
     """
     spark = docs.sparkSession
     folder = new_job_dir(spark, "signatures")
@@ -235,8 +260,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     groups = classes.select("class_id", F.col("class_id").alias("group_id"))
     for turn in range(len(LEADERS) + 1):
         members = _unsettled(banded, groups)
-        pairs = _led(members, turn) if turn < len(LEADERS) else _apart(members)
-        found = _verified(pairs, classes, docs, similarity)
+        least = similarity - ESTIMATE_MARGIN
+        likely = _likely(_led(members, turn), classes, least) if turn < len(LEADERS) else _apart(members, classes, least)
+        found = materialize(_overlapping(materialize(likely), docs, similarity))
         if not found.isEmpty():
             links = links.union(found)
             groups = _grouped(links)

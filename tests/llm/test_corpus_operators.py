@@ -199,6 +199,19 @@ def test_visible_text_is_laid_out():
     assert html_text.visible_text(None) == html_text.visible_text("<!-- <p>") == ""
 
 
+def test_an_open_head_ends_where_the_page_begins():
+    head = "<html><head>\n<meta charset=utf-8><title>t</title><script>var a</script><noscript><p>no</p></noscript>\n"
+    assert html_text.visible_text(head + "<p>Hello<p>you") == "Hello\n\nyou"
+    assert html_text.visible_text(head + "Hello <b>you") == "Hello you"
+    assert html_text.visible_text(head + "</head><body>Hello") == "Hello"
+
+
+def test_only_the_attribute_hides():
+    shown = """<p title="the hidden valley">a<p class='hidden md:block'>b<p title="style=display:none">c<p data-x=/hidden/ >d"""
+    assert html_text.visible_text(shown) == "a\n\nb\n\nc\n\nd"
+    assert html_text.visible_text("""<p class="x"hidden>a</p><p HIDDEN="">b</p><p style="font: 'x'; display:none">c</p><p hidden/>d""") == ""
+
+
 def test_stems_are_found_within_one_edit():
     matcher = toxicity.StemMatcher(["grumph", "zorb"])
     found = {w: matcher.find(w) for w in ("grumph", "grumphs", "grunph", "gruph", "grrumph", "umph", "zorbs", "zarb", "")}

@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
-HIDING = re.compile(r"""(?:^|[\s"'/])hidden(?:[\s=/]|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S+))?""")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = {name: re.compile(rf"</{name}\b[^>]*>?", re.I) for name in ("script", "style", "textarea", "title", "noembed", "noframes", "xmp", "iframe")}
 UNSEEN = frozenset("head script style template title noscript noembed noframes iframe object audio video canvas svg datalist dialog".split())
+#: What can stand in a page's head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr fieldset".split())
 BLOCKS = SPACED | frozenset("address article aside body dd details div dt fieldset figcaption footer form header html legend li main menu nav option search section summary tr caption".split())
 #: Open elements that a start tag ends, and the elements beyond which it does not look.
@@ -29,6 +32,15 @@ ENDS |= {name: ({"tr", "thead", "tbody", "tfoot", "caption"}, {"table"}) for nam
 ENDS |= {name: ({"p"}, {"table", "td", "th", "button", "caption"}) for name in BLOCKS - ENDS.keys() - {"caption", "option", "html"}}
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element is hidden by the attribute of that name or by its style."""
+    for name, value in ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name == "style" and HIDING_STYLE.search(value):
+            return True
+    return False
+
+
 class _Flow:
     """Running text: white space collapses, and breaks are held until text follows."""
 
@@ -77,6 +89,10 @@ class _Page:
         self.hidden = self.kept = 0
 
     def start(self, name: str, attributes: str) -> None:
+        if self.open and self.open[-1][0] == "head" and name not in IN_HEAD:
+            if name in ("html", "head"):  # said again
+                return
+            self.close(len(self.open) - 1)
         ended, beyond = ENDS.get(name, ((), ()))
         for i in range(len(self.open) - 1, -1, -1) if ended else ():
             if self.open[i][0] in ended:
@@ -84,7 +100,7 @@ class _Page:
                 break
             if self.open[i][0] in beyond:
                 break
-        hides = name in UNSEEN or bool(attributes and HIDING.search(attributes))
+        hides = name in UNSEEN or _hides(attributes)
         flow = self.flows[-1]
         if not (self.hidden or hides):
             if name == "br":
@@ -148,6 +164,8 @@ class _Page:
                 self.flows[-1].apart(2 if name in SPACED and not (self.lists and name in ("ul", "ol")) else 1)
 
     def text(self, text: str) -> None:
+        if self.hidden and self.open[-1][0] == "head" and text.strip():
+            self.close(len(self.open) - 1)
         if not self.hidden and text:
             self.flows[-1].text(html.unescape(text) if "&" in text else text, kept=bool(self.kept))
 

@@ -180,6 +180,12 @@ def test_mixture_keeps_all_rows(docs):
     assert mixed.select("mix_slot").distinct().count() == len(TEXTS)
 
 
+def test_mixture_takes_more_sources_than_slots(spark):
+    rows = spark.range(3000).selectExpr("id AS doc_id", "concat('site', id % 2500) AS source")
+    mixed = mixing.mix(rows)
+    assert mixed.select("doc_id").distinct().count() == mixed.select("mix_slot", "mix_rank").distinct().count() == 3000
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://a.EXAMPLE.net/en/x?q#f", "http://b.net", "http://b.net/", "x://h.org/fr/", "//none", None, "http://notexample.com/de/", "http://y.example.com/de/1"]
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD_SLOTS = 2048
+#: Slots per source in a period that is made longer for many sources, so that many sources still differ in weight.
+SOURCE_SLOTS = 4
 BLOCK_DOCS = 16
 #: Documents ranked together in one task, about.
 BUCKET_DOCS = 8192
@@ -58,7 +60,8 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, temp
     documents to the power ``temper``. A NULL source is a source of its own, and
     one without a weight gets one slot per period. All rows are kept: once a source
     has run out its slots stay empty, and ``on_target`` is false from there on.
-    Within a source documents come in a fixed pseudo-random order.
+    Within a source documents come in a fixed pseudo-random order. More sources than
+    ``period`` has slots get a longer period.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_slot", "mix_rank", "on_target")  # of an earlier mixture
@@ -72,7 +75,9 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, temp
     before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("mix_source", "mix_bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("mix_before"))
 
-    sizes = {r[0]: r[1] for r in counts.groupBy("mix_source").agg(F.sum("n")).limit(period + 1).collect()}
+    sizes = {r[0]: r[1] for r in counts.groupBy("mix_source").agg(F.sum("n")).collect()}
+    if len(sizes) > period:
+        period = SOURCE_SLOTS * len(sizes)
     given = None if weights is None else {"" if s is None else f"={s}": w for s, w in weights.items()}
     slots = slots_per_period({s: n**temper if given is None else given.get(s, 0) for s, n in sizes.items()}, period)
     served = earliest_deadline_first(slots)

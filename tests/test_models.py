@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
+from plain_model import newton
 
 from tidemark.operators import metrics, training
 from tidemark.operators.features import PREPARATION, TRAINING, conform, feature_pipeline, fit_recipe
@@ -110,21 +111,6 @@ def test_accuracy_and_weighted_f1_reproduce_recorded_runs(spark, tp, fn, fp, tn,
     assert r.weighted_f1 == pytest.approx(f1, abs=1e-12)
 
 
-def _newton(x, y, reg, iters=50):
-    """Independent solver of mean log-loss + reg/2 * sum (s_j b_j)^2, intercept free."""
-    n, d = x.shape
-    s = x.std(axis=0, ddof=1)
-    xa = np.hstack([np.ones((n, 1)), x])
-    pen = np.concatenate([[0.0], reg * s**2])
-    b = np.zeros(d + 1)
-    for _ in range(iters):
-        p = 1 / (1 + np.exp(-xa @ b))
-        grad = xa.T @ (p - y) / n + pen * b
-        hess = (xa.T * (p * (1 - p))) @ xa / n + np.diag(pen)
-        b -= np.linalg.solve(hess, grad)
-    return b
-
-
 def test_fixed_classifier_matches_newton(spark, sf001):
     model = model_jobs.fixed_classifier(spark, sf001)
     passengers = spark.read.parquet(f"{sf001}/passengers.parquet")
@@ -133,7 +119,7 @@ def test_fixed_classifier_matches_newton(spark, sf001):
     data = recipe.transform(rows).select(F.col("survived").cast("double"), vector_to_array("features").alias("f")).collect()
     x = np.array([r.f for r in data])
     y = np.array([r.survived for r in data])
-    want = _newton(x, y, 0.1)
+    want = newton(x, y, 0.1)
     got = [c for _, c in training.coefficients(model, TRAINING)]
     assert np.allclose(got, want, atol=1e-5)
 

@@ -17,7 +17,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.cleaning import category_long
 from tidemark.operators.prefix import weight_below
+from tidemark.session import materialize
 
 
 def score_counts(df: DataFrame, label_col: str, score_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -49,6 +51,30 @@ def exact_auc(df: DataFrame, label_col: str, score_col: str, group_cols: Sequenc
     return auc_from_counts(score_counts(df, label_col, score_col, group_cols), group_cols)
 
 
+def quality_by_segment(df: DataFrame, label_col: str, score_col: str, cols: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """How well a score does within each value of each column, all in one pass.
+
+    ``(column, value, n, observed_rate, mean_probability, accuracy, auc)``;
+    values are compared as text, exactly as written, and NULL is a value of its
+    own. Everything follows from the label counts per segment and score.
+    """
+    segments = category_long(df, cols, [label_col, score_col]).select(
+        "column", F.coalesce("value", F.lit("")).alias("value"), F.col("value").isNull().alias("absent"), label_col, score_col
+    )
+    g = ["column", "value", "absent"]  # NULL is kept apart by a flag, since joins drop NULL keys
+    per_score = materialize(score_counts(segments, label_col, score_col, g))
+    rows = F.col("pos") + F.col("neg")
+    sums = per_score.groupBy(*g).agg(
+        F.sum(rows).alias("n"), F.sum("pos").alias("n_one"), F.sum(F.col("s") * rows).alias("total"),
+        F.sum(F.when(F.col("s") > threshold, F.col("pos")).otherwise(F.col("neg"))).alias("correct"),
+    )
+    share = lambda part: F.col(part).cast("double") / F.col("n").cast("double")
+    return sums.join(auc_from_counts(per_score, g).select(*g, "auc"), g).select(
+        "column", F.when(~F.col("absent"), F.col("value")).alias("value"), "n", share("n_one").alias("observed_rate"),
+        share("total").alias("mean_probability"), share("correct").alias("accuracy"), "auc",
+    )
+
+
 def binned_auc(spark: SparkSession, df: DataFrame, label_col: str, score_col: str, bins: int = 1000) -> DataFrame:
     """``(n_pos, n_neg, auc)`` from a ROC curve of at most ``bins`` thresholds.
 

@@ -17,19 +17,23 @@ instead of finishing sooner; ``parallelism`` raises it for large folds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.features import FeatureRecipe, conform, recipe_stages, split_usable
-from tidemark.operators.metrics import exact_auc
+from tidemark.operators.metrics import auc_from_counts, exact_auc, score_counts
+from tidemark.session import materialize
 
 LABEL = "survived"
 TRAINING_REQUIRED = ("survived", "sibsp", "parch")
@@ -153,6 +157,79 @@ def cross_validate(
             df.unpersist()
 
 
+def out_of_fold(
+    train: DataFrame, recipe: FeatureRecipe, setting: Setting, tol: float = 1e-6, key: str = "passenger_id", folds: int = 3
+) -> DataFrame:
+    """Every usable training row, scored by a model (recipe included) that was fitted on the other folds."""
+    usable, _ = training_rows(train)
+    parts = []
+    for k in range(folds):
+        model = fit_classifier(usable.where(fold_of(key, folds) != k), recipe, setting, tol)
+        parts.append(scored(model, usable.where(fold_of(key, folds) == k)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def compare_recipes(
+    train: DataFrame,
+    recipes: Mapping[str, FeatureRecipe],
+    setting: Setting,
+    tol: float = 1e-6,
+    key: str = "passenger_id",
+    folds: int = 3,
+) -> DataFrame:
+    """Mean held-out AUC of each recipe over the same folds: ``(recipe, cv_auc)``.
+
+    Means and codes do not depend on which features are used together, so in
+    each fold they are fitted once for all recipes; a recipe only picks its
+    columns. A fold without both classes has no AUC and is left out of the mean.
+    """
+    usable, _ = training_rows(train)
+    every = FeatureRecipe(
+        features=(),
+        mean_cols=tuple(dict.fromkeys(c for r in recipes.values() for c in r.mean_cols)),
+        category_cols=tuple(dict.fromkeys(c for r in recipes.values() for c in r.category_cols)),
+        mode_cols=tuple(dict.fromkeys(c for r in recipes.values() for c in r.mode_cols)),
+        alone_flag=any(r.alone_flag for r in recipes.values()),
+    )
+    columns = list(dict.fromkeys(f for r in recipes.values() for f in r.features))
+    persisted, held_out = [], []
+    try:
+        for k in range(folds):
+            fit_part, test_part = (usable.where(fold_of(key, folds) != k), usable.where(fold_of(key, folds) == k))
+            prepared = Pipeline(stages=recipe_stages(every)[:-1]).fit(fit_part)
+            fit_x, test_x = (
+                prepared.transform(part).select(LABEL, *columns).persist(StorageLevel.MEMORY_AND_DISK) for part in (fit_part, test_part)
+            )
+            persisted += [fit_x, test_x]
+            for name, recipe in recipes.items():
+                assembler = VectorAssembler(inputCols=list(recipe.features), outputCol="features")
+                model = Pipeline(stages=[assembler, classifier(setting, tol)]).fit(fit_x)
+                held_out.append(scored(model, test_x).select(F.lit(k).alias("fold"), F.lit(name).alias("recipe"), LABEL, "probability"))
+        # Reduced to label counts per score before the prepared folds are released.
+        counts = materialize(score_counts(reduce(DataFrame.unionByName, held_out), LABEL, "probability", ["fold", "recipe"]))
+    finally:
+        for df in persisted:
+            df.unpersist()
+    return auc_from_counts(counts, ["fold", "recipe"]).groupBy("recipe").agg(F.avg("auc").alias("cv_auc"))
+
+
+def contributions(model: PipelineModel, recipe: FeatureRecipe, train: DataFrame, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """How far each feature moves each row's log-odds from those of the average training row.
+
+    One row per row of ``df`` and feature: ``(keep..., feature, value,
+    contribution)``. A row's contributions add up to its log-odds minus those
+    of a row with every feature at its mean over ``train``.
+    """
+    prepare, lr = PipelineModel(stages=model.stages[:-1]), model.stages[-1]
+    means = prepare.transform(train).select(Summarizer.mean(F.col("features")).alias("means")).first().means
+    x = F.col("x")
+    parts = [
+        F.struct(F.lit(term).alias("feature"), x[i].alias("value"), (F.lit(float(b)) * (x[i] - F.lit(float(m)))).alias("contribution"))
+        for i, (term, b, m) in enumerate(zip(recipe.terms, lr.coefficients, means))
+    ]
+    return prepare.transform(df).select(*keep, vector_to_array("features").alias("x")).select(*keep, F.inline(F.array(*parts)))
+
+
 def summarize_cv(per_fold: DataFrame, settings: Sequence[Setting]) -> list[tuple[Setting, float | None]]:
     """Mean held-out AUC per setting, in grid order (a small, collected table)."""
     means = {

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.values import is_usable
 from tidemark.operators import drift
 from tidemark.sources.tables import read_table
 
@@ -24,17 +25,21 @@ def _samples(spark: SparkSession, root: str, cols, keep_new=()):
     return base, new
 
 
+def _ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Each drift column's smallest and largest usable value over both samples; only these are shuffled."""
+    base, new = _samples(spark, root, DRIFT_COLUMNS)
+    x = F.when(is_usable("x"), F.col("x"))
+    return base.unionByName(new).groupBy("column").agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
+
+
 def shared_range(spark: SparkSession, root: str) -> DataFrame:
     """Range of age and fare over passengers and all batches together."""
-    base, new = _samples(spark, root, DRIFT_COLUMNS)
-    ranges = drift.shared_ranges(drift.value_counts(base, new))
-    return ranges.select("column", "lo", "hi")
+    return _ranges(spark, root)
 
 
 def bin_edges(spark: SparkSession, root: str) -> DataFrame:
     """The 49 bins laid over each drift column's shared range."""
-    base, new = _samples(spark, root, DRIFT_COLUMNS)
-    return drift.bin_table(drift.shared_ranges(drift.value_counts(base, new)))
+    return drift.bin_table(_ranges(spark, root))
 
 
 def histogram(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Recipes and classifiers are fitted on the training passengers only and applied
 unchanged to every other table. Jobs that persist something (feature tables,
-models, run logs, quarantined rows) write under a fresh folder of the shared
-checkpoint directory.
+models, run logs, quarantined rows) take the folders to write to, and use a
+fresh folder of the shared checkpoint directory when none is given.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tidemark.operators.metrics import auc_from_counts, exact_auc, score_counts
 from tidemark.plans.request_reports import dedupe_first_arrival, typed_requests
 from tidemark.session import materialize, new_job_dir
 from tidemark.sources import model_store, run_log
+from tidemark.sources.published import publish
 from tidemark.sources.tables import read_table
 
 CURRENT_GRID = training.grid([0.01, 0.1], [10, 20])
@@ -42,21 +43,31 @@ def _features_out(df: DataFrame, split: str, with_label: bool) -> DataFrame:
     return df.select(F.lit(split).alias("split"), "passenger_id", label.alias("survived"), vector_to_array("features").alias("features"))
 
 
-def prepare_features(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the 8-feature recipe on training passengers; write both feature tables and the recipe."""
-    train, bad_train = split_usable(_passengers(spark, root))
-    test, bad_test = split_usable(conform(read_table(spark, root, "passengers_test")))
+def write_feature_tables(train: DataFrame, test: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Fit the 8-feature recipe on the training rows and apply it to both tables.
+
+    Publishes ``train``, ``test`` and ``quarantine`` (rows without sibsp or
+    parch) under ``out`` in place of earlier ones, saves the recipe as the next
+    version under ``out/recipes``, and returns both tables with their features.
+    """
+    train, bad_train = split_usable(conform(train))
+    test, bad_test = split_usable(conform(test))
     model = fit_recipe(train, PREPARATION)
-    out = new_job_dir(spark, "prepare_features")
-    model.write().save(f"{out}/recipe")
-    train_x = model.transform(train)
-    test_x = model.transform(test)
-    train_x.select("survived", "features").write.mode("overwrite").parquet(f"{out}/train")
-    test_x.select("passenger_id", "features").write.mode("overwrite").parquet(f"{out}/test")
+    model_store.save_version(train.sparkSession, f"{out}/recipes", model)
+    train_x, test_x = model.transform(train), model.transform(test)
+    publish(train_x.select("survived", "features"), f"{out}/train")
+    publish(test_x.select("passenger_id", "features"), f"{out}/test")
     quarantine = bad_train.select(F.lit("train").alias("split"), "passenger_id", "sibsp", "parch").unionByName(
         bad_test.select(F.lit("test").alias("split"), "passenger_id", "sibsp", "parch")
     )
-    quarantine.write.parquet(f"{out}/quarantine")
+    publish(quarantine, f"{out}/quarantine")
+    return train_x, test_x
+
+
+def prepare_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The 8-feature vectors of training and test passengers, also written under ``out``."""
+    out = out or new_job_dir(spark, "prepare_features")
+    train_x, test_x = write_feature_tables(_passengers(spark, root), read_table(spark, root, "passengers_test"), out)
     return _features_out(train_x, "train", True).unionByName(_features_out(test_x, "test", False))
 
 
@@ -84,15 +95,22 @@ def training_feature_recipe(spark: SparkSession, root: str) -> DataFrame:
     return vectors(train, "train").unionByName(vectors(test, "test"))
 
 
-def fixed_classifier(spark: SparkSession, root: str) -> PipelineModel:
-    """The 7-feature recipe (fitted as training_feature_recipe) plus a converged classifier at regParam 0.1."""
-    passengers = _passengers(spark, root)
-    recipe = fit_recipe(passengers, TRAINING)
-    rows, _ = training.training_rows(passengers)
+def fit_fixed(train: DataFrame) -> PipelineModel:
+    """The 7-feature recipe plus a converged classifier at regParam 0.1.
+
+    Means and codes come from all usable rows, the coefficients from those with a label.
+    """
+    recipe = fit_recipe(train, TRAINING)
+    rows, _ = training.training_rows(train)
     lr = training.classifier(FIXED_SETTING, tol=training.CONVERGED_TOL).fit(recipe.transform(rows))
     return PipelineModel(stages=list(recipe.stages) + [lr])
 
 
+def fixed_classifier(spark: SparkSession, root: str) -> PipelineModel:
+    """The fixed model of the training passengers."""
+    return fit_fixed(_passengers(spark, root))
+
+
 def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the converged 7-feature model; the model is saved as one unit."""
     model = fixed_classifier(spark, root)
@@ -240,7 +258,6 @@ def train_and_register(
         "train_auc": train_auc,
         **(extra_meta or {}),
     }
-    version = model_store.save_version(spark, model_root, model, meta)
     params = {
         "regParam_grid": str(sorted({s.reg_param for s in settings})),
         "maxIter_grid": str(sorted({s.max_iter for s in settings})),
@@ -248,40 +265,56 @@ def train_and_register(
         "best_regParam": chosen.reg_param,
         "best_maxIter": chosen.max_iter,
     }
+    # The version is marked complete last, so every complete version has its run in the log.
+    version = model_store.begin_version(spark, model_root, model, meta)
     run_log.append_run(spark, run_log_path, run_id, params, {"cv_auc": cv_auc, "auc": train_auc})
+    model_store.finish_version(spark, version)
     table = spark.createDataFrame(
         [(s.reg_param, s.max_iter, auc, s == chosen, train_auc) for s, auc in summary],
         "reg_param double, max_iter int, cv_auc double, chosen boolean, train_auc double",
     )
-    return table, version
+    return table, version.number
 
 
-def train_model(spark: SparkSession, root: str) -> DataFrame:
-    """Tune, refit, register and log a model trained on the passengers."""
-    out = new_job_dir(spark, "train_model")
+def train_model(spark: SparkSession, root: str, model_root: str | None = None, out: str | None = None) -> DataFrame:
+    """Tune, refit, register and log a model trained on the passengers.
+
+    The model becomes the next version under ``model_root`` (by default
+    ``out/models``), from where scoring jobs take it; ``out`` also gets the run
+    log and the rows training cannot use.
+    """
+    out = out or new_job_dir(spark, "train_model")
     table, _ = train_and_register(
-        spark, _passengers(spark, root), f"{out}/models", f"{out}/run_log", f"{out}/quarantine"
+        spark, _passengers(spark, root), model_root or f"{out}/models", f"{out}/run_log", f"{out}/quarantine"
     )
     return table
 
 
-def score_with_latest(spark: SparkSession, model_root: str, df: DataFrame) -> tuple[int, DataFrame]:
-    """Resolve the newest complete version once, and score the usable rows with it."""
-    number, model, _ = model_store.load_version(spark, model_root)
-    return number, training.scored(model, df)
+def score_passengers(spark: SparkSession, test: DataFrame, model_root: str, out: str) -> DataFrame:
+    """Score passengers with the newest complete model under ``model_root``, which must exist.
+
+    Publishes ``scored`` and ``quarantine`` (rows without sibsp or parch) under
+    ``out`` and returns the scored rows as written.
+    """
+    _, model, _ = model_store.load_version(spark, model_root)
+    usable, bad = split_usable(conform(test))
+    publish(bad, f"{out}/quarantine")
+    s = training.scored(model, usable).select("passenger_id", "probability", "prediction")
+    return publish(prediction_label(s, "prediction"), f"{out}/scored")
 
 
-def score_table(spark: SparkSession, root: str) -> DataFrame:
-    """Score the test passengers with the newest complete model; write scored and quarantined rows."""
-    out = new_job_dir(spark, "score_table")
-    models = f"{out}/models"
-    train_and_register(spark, _passengers(spark, root), models, f"{out}/run_log")
-    test, bad = split_usable(conform(read_table(spark, root, "passengers_test")))
-    _, s = score_with_latest(spark, models, test)
-    result = prediction_label(s.select("passenger_id", "probability", "prediction"), "prediction")
-    result.write.parquet(f"{out}/scored")
-    bad.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/scored")
+def score_table(spark: SparkSession, root: str, model_root: str | None = None, out: str | None = None) -> DataFrame:
+    """Score the test passengers with the newest complete model version.
+
+    With a ``model_root`` nothing is trained, and a root without a complete
+    version raises. Without one there is no model yet, so the passengers'
+    model is first trained and registered under ``out``.
+    """
+    out = out or new_job_dir(spark, "score_table")
+    if model_root is None:
+        model_root = f"{out}/models"
+        train_model(spark, root, model_root, out=f"{out}/training")
+    return score_passengers(spark, read_table(spark, root, "passengers_test"), model_root, out)
 
 
 def score_unique_requests(spark: SparkSession, root: str) -> DataFrame:

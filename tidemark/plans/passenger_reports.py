@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import fingerprint
 from tidemark.functions.values import is_missing, is_usable
-from tidemark.operators import cleaning
+from tidemark.operators import cleaning, travel_party
 from tidemark.operators.features import ModeImputer
 from tidemark.session import new_job_dir
 from tidemark.sources.tables import read_table
@@ -127,13 +127,21 @@ def batch_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered batch: rows, distinct rows, passengers, arrival span, missing ages."""
     b = _batches(spark, root)
     content = [c for c in b.columns if c not in ("batch_id", "received_at")]
-    return b.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*content)).alias("n_distinct"),
-        F.count_distinct("passenger_id").alias("n_passengers"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-        F.count_if(is_missing("age")).alias("n_missing_age"),
+    # Repeated rows are merged first, then a passenger's different rows, so no distinct count copies whole rows.
+    distinct = b.groupBy("batch_id", *content).agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+    per_passenger = distinct.groupBy("batch_id", "passenger_id").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("different"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum(F.when(is_missing("age"), F.col("n")).otherwise(0)).alias("missing"),
+    )
+    return per_passenger.groupBy("batch_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("different").alias("n_distinct"),
+        F.count("passenger_id").alias("n_passengers"),
+        F.min("first").alias("first_received_at"),
+        F.max("last").alias("last_received_at"),
+        F.sum("missing").alias("n_missing_age"),
     )
 
 
@@ -238,6 +246,17 @@ def validate_training_rows(spark: SparkSession, root: str) -> DataFrame:
     return failing
 
 
+def travel_party_features(spark: SparkSession, root: str) -> DataFrame:
+    """Title, deck, size of the travel party and fare per person, of training and test passengers."""
+    train, test = _passengers(spark, root), read_table(spark, root, "passengers_test")
+    sizes = travel_party.party_sizes(train, test)
+    columns = ["passenger_id", "name", "ticket", "fare", "cabin"]
+    rows = train.select(F.lit("train").alias("split"), *columns).unionByName(test.select(F.lit("test").alias("split"), *columns))
+    return travel_party.with_travel_party(rows, sizes).select(
+        "split", "passenger_id", "title", "deck", "party_size", "fare_per_person"
+    )
+
+
 QUANTILE_LEVELS = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
@@ -386,3 +405,14 @@ e AS (
 )
 SELECT * FROM e WHERE len(errors) > 0
 """
+TRAVEL_PARTY_FEATURES_SQL = r"""
+WITH r AS (
+  SELECT 'train' AS split, passenger_id, name, ticket, fare, cabin FROM passengers
+  UNION ALL SELECT 'test', passenger_id, name, ticket, fare, cabin FROM passengers_test
+),
+p AS (SELECT ticket, count(DISTINCT passenger_id) AS party_size FROM r GROUP BY ticket)
+SELECT split, passenger_id, nullif(trim(regexp_extract(name, '^[^,]*,([^.]*)\.', 1)), '') AS title,
+       nullif(ltrim(cabin)[1], '') AS deck, party_size,
+       CASE WHEN NOT isnan(fare) THEN fare / party_size END AS fare_per_person
+FROM r JOIN p USING (ticket)
+"""

@@ -56,6 +56,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size of a file in bytes; 0 when it is absent."""
+    fs, p = _fs(spark, path)
+    return int(fs.getFileStatus(p).getLen()) if fs.exists(p) else 0
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import embedding_duplicates, fingerprints, html_text, mixing, near_duplicates, packing, repeated_spans, token_files, toxicity, url_reputation
+from tidemark.llm import (
+    conversation_trie,
+    embedding_duplicates,
+    fingerprints,
+    html_text,
+    mixing,
+    near_duplicates,
+    packing,
+    phrases,
+    repeated_spans,
+    token_files,
+    toxicity,
+    url_reputation,
+    warc,
+)
 from tidemark.llm.tokens import default_vocabulary
 from tidemark.session import new_job_dir
 from tidemark.sources.tables import read_table
@@ -78,3 +92,21 @@ def embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the strings that repeat anywhere."""
     return repeated_spans.removal_report(read_table(spark, sf_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as WARC archives without repeated payloads and report each page as read back."""
+    manifest = warc.write_archives(read_table(spark, sf_dir, "pages"), new_job_dir(spark, "warc"))
+    records = warc.resolve_revisits(warc.read_archives(manifest, with_html=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words go together most."""
+    return phrases.collocations(read_table(spark, sf_dir, "documents"))
+
+
+def shared_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, each led by some turns of another one."""
+    turns = conversation_trie.turn_table(read_table(spark, sf_dir, "conversations"))
+    return conversation_trie.prefix_trie(conversation_trie.lead_in(turns))

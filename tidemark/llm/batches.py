@@ -10,6 +10,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from tidemark.session import new_job_dir
+
 SLICE_BYTES = 4 << 20
 
 
@@ -31,6 +33,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
             yield batch.slice(start)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a written table, so that what follows reads it again and knows its true size."""
+    folder = new_job_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def squeeze(texts: DataFrame, column: str = "text") -> DataFrame:
     """``texts`` with ``column`` compressed, so that a shuffle moves a third of the bytes."""
 

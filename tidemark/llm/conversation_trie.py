@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import new_job_dir
+from tidemark.llm.batches import stored
 
 #: Every conversation is led by turns of the first of its block of this many.
 LED = 5
@@ -41,10 +41,7 @@ NODES = "conv_id long, depth long, parent_conv_id long, n_convs long, n_children
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """``df`` as a written table, whose true size decides how the next batch joins it."""
-    folder = new_job_dir(df.sparkSession, "conversation-trie")
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    return stored(df, "conversation-trie")
 
 
 def turn_table(rows: DataFrame) -> DataFrame:

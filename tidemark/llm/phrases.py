@@ -15,26 +15,32 @@ cover all texts. Only lang and text are read; other columns may have any name.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import text_slices
+from tidemark.llm.batches import stored, text_slices
 from tidemark.session import materialize
 
 LONGEST = 5
 FEWEST = 100
 BEST = 2000
-#: Word pairs are first counted by a hash of this many bits. Pairs in rare buckets
-#: are rare, so no phrase runs through them; in a full bucket a rare pair is merely
-#: counted in vain. The table of full buckets takes 8 MB whatever the corpus.
-BUCKET_BITS = 26
-#: Bytes of text a task looks at at a time.
-SLICE = 16 << 20
+#: Pairs and triples of words are first counted in this many buckets (as a power of
+#: two). What falls into a rare bucket is rare, so no phrase runs through it; what is
+#: rare itself but falls into a full one is merely counted in vain. Both tables of
+#: full buckets take 4 MB whatever the corpus.
+BUCKET_BITS = 25
+BLOCK = 1 << 20
+#: Bytes of text a task looks at at a time, and sequences it holds before it passes them on.
+SLICE = 8 << 20
+HELD = 500_000
 
 #: Lower case for A-Z, a line break for all that ends a piece, a space for a tab.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 10 + b" ")
@@ -65,67 +71,102 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[
             yield lang, *_numbered(texts[langs == lang].tolist())
 
 
-def _pair_buckets(lang: str, words: list[bytes], sequence: np.ndarray) -> np.ndarray:
-    """The bucket of each word with the next one; -1 where a piece ends."""
+def _buckets(lang: str, words: list[bytes], sequence: np.ndarray) -> dict[int, np.ndarray]:
+    """The bucket of each word with the next one, and with the next two; -1 where a piece ends before."""
     seed = xxhash.xxh64_intdigest(lang.encode())
-    hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
-    first, second = sequence[:-1], sequence[1:]
-    mixed = (hashes[first] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[first] >> np.uint64(29))
-    mixed = (mixed + hashes[second]) * np.uint64(0xD6E8FEB86659FD93)
-    return np.where((first > 0) & (second > 0), (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), -1)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of every word, and of every bucket of word pairs (as rows without a word)."""
-    for lang, words, sequence in _by_language(batches):
-        counts = np.bincount(sequence, minlength=len(words))
-        counts[:2] = 0
-        seen = np.flatnonzero(counts)
-        if len(seen):
-            yield _rows(lang=[lang] * len(seen), word=[words[i].decode() for i in seen], bucket=np.full(len(seen), -1), n=counts[seen])
-        buckets, counts = np.unique(_pair_buckets(lang, words, sequence), return_counts=True)
-        pairs = buckets >= 0
-        yield _rows(lang=[""] * pairs.sum(), word=[""] * pairs.sum(), bucket=buckets[pairs], n=counts[pairs])
-
-
-def _rows(**columns) -> pa.RecordBatch:
-    types = {"lang": pa.string(), "word": pa.string(), "gram": pa.string(), "bucket": pa.int64(), "n": pa.int64()}
-    return pa.RecordBatch.from_arrays([pa.array(values, types[name]) for name, values in columns.items()], names=list(columns))
-
-
-def count_words(docs: DataFrame, fewest: int) -> tuple[DataFrame, np.ndarray]:
-    """Word counts ``(lang, word, n)``, and the buckets of word pairs that occur ``fewest`` times, as bits."""
-    counted = docs.mapInArrow(_count_words, "lang string, word string, bucket long, n long")
-    totals = counted.groupBy("lang", "word", "bucket").agg(F.sum("n").alias("n"))
-    kept = materialize(totals.where((F.col("bucket") < 0) | (F.col("n") >= fewest)))
-    full = kept.where("bucket >= 0").groupBy(F.shiftright("bucket", 6).alias("at"))
-    bits = full.agg(F.bit_or(F.expr("shiftleft(1L, CAST(bucket & 63 AS INT))")).alias("bits")).toArrow()
-    table = np.zeros(1 << (BUCKET_BITS - 6), np.int64)  # bounded: one entry per 64 buckets
-    table[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    return kept.where("bucket < 0").drop("bucket"), table.view(np.uint64)
-
-
-def count_edges(docs: DataFrame, full: np.ndarray, longest: int) -> DataFrame:
-    """``(lang, gram, n)``: sequences of ``longest`` words, or of fewer where a piece or a run of common pairs ends."""
+    hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))[sequence]
+    open_, mixed, out = sequence > 0, hashes, {}
+    for size in (2, 3):
+        mixed = (mixed[:-1] ^ (mixed[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[size - 1 :]
+        open_ = open_[:-1] & (sequence[size - 1 :] > 0)
+        spread = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        out[size] = np.where(open_, (spread >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), -1)
+    return out
+
+
+COUNTED = "lang string, word string, n long, size int, block int, counts binary"
+_COUNTED = pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64()), ("size", pa.int32()), ("block", pa.int32()), ("counts", pa.binary())])
+
+
+def count_words(docs: DataFrame, fewest: int) -> tuple[DataFrame, dict[int, np.ndarray]]:
+    """Word counts ``(lang, word, n)``, and for pairs and triples which buckets ``fewest`` of them fall into, as bits.
+
+    Every task counts its buckets in an array whose entries stop at their
+    type's limit, which is not below ``fewest``; arrays are added up by blocks.
+    """
+    kind = np.min_scalar_type(fewest)
+    limit = np.iinfo(kind).max
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = {size: np.zeros(1 << BUCKET_BITS, kind) for size in (2, 3)}
+        for lang, words, sequence in _by_language(batches):
+            counts = np.bincount(sequence, minlength=len(words))
+            counts[:2] = 0
+            seen = np.flatnonzero(counts)
+            rows = {"lang": [lang] * len(seen), "word": [words[i].decode() for i in seen], "n": counts[seen]}
+            yield pa.RecordBatch.from_arrays([pa.array(rows[f.name], f.type) if f.name in rows else pa.nulls(len(seen), f.type) for f in _COUNTED], schema=_COUNTED)
+            for size, buckets in _buckets(lang, words, sequence).items():
+                found, counts = np.unique(buckets[buckets >= 0], return_counts=True)
+                tables[size][found] = np.minimum(tables[size][found] + counts, limit)
+        for size, table in tables.items():
+            for block, part in enumerate(table.reshape(-1, BLOCK)):
+                if part.any():
+                    row = {"size": size, "block": block, "counts": zstandard.compress(part.tobytes(), 1)}
+                    yield pa.RecordBatch.from_pylist([row], schema=_COUNTED)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, total = None, np.zeros(BLOCK, np.int64)
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            if (row["size"], row["block"]) != key:
+                if key:
+                    yield _full(key, total)
+                key, total = (row["size"], row["block"]), np.zeros(BLOCK, np.int64)
+            total += np.frombuffer(zstandard.decompress(row["counts"]), kind)
+        if key:
+            yield _full(key, total)
+
+    def _full(key: tuple[int, int], total: np.ndarray) -> pa.RecordBatch:
+        bits = np.packbits(total >= fewest, bitorder="little").tobytes()
+        return pa.RecordBatch.from_pylist([{"size": key[0], "block": key[1], "bits": bits}], schema=pa.schema([("size", pa.int32()), ("block", pa.int32()), ("bits", pa.binary())]))
+
+    counted = stored(docs.mapInArrow(count, COUNTED), "phrases")
+    blocks = counted.where("block IS NOT NULL").select("size", "block", "counts").repartition("size", "block").sortWithinPartitions("size", "block")
+    full = {size: np.zeros((1 << BUCKET_BITS) // 8, np.uint8) for size in (2, 3)}
+    for row in blocks.mapInArrow(add_up, "size int, block int, bits binary").toLocalIterator():  # 4 MB for each size at most
+        full[row.size].reshape(-1, BLOCK // 8)[row.block] = np.frombuffer(row.bits, np.uint8)
+    return counted.where("word IS NOT NULL").groupBy("lang", "word").agg(F.sum("n").alias("n")), full
+
+
+def count_edges(docs: DataFrame, full: dict[int, np.ndarray], longest: int) -> DataFrame:
+    """``(lang, gram, n)``: sequences of ``longest`` words, or of fewer where a piece or a run of common ones ends."""
     shared = docs.sparkSession.sparkContext.broadcast(full)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+        held: Counter[tuple[str, bytes]] = Counter()
         for lang, words, sequence in _by_language(batches):
-            buckets = _pair_buckets(lang, words, sequence)
-            common = (buckets >= 0) & ((bits[buckets >> 6] >> (buckets & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
-            run = np.zeros(len(common) + longest, np.int64)
-            for _ in range(longest - 1):  # how many common pairs follow from here, up to the longest sequence
-                run[: len(common)] = np.where(common, 1 + run[1 : len(common) + 1], 0)
-            starts = np.flatnonzero(run)
-            if not len(starts):
-                continue
+            common = {}
+            for size, buckets in _buckets(lang, words, sequence).items():
+                bits = shared.value[size]
+                common[size] = (buckets >= 0) & ((bits[buckets >> 3] >> (buckets & 7)) & 1).astype(bool)
+            pairs, triples = common[2], common[3]
+            more = np.zeros(len(pairs) + 1, np.int64)
+            for _ in range(longest - 2):  # how many common triples follow from here
+                more[: len(triples)] = np.where(triples, 1 + more[1 : len(triples) + 1], 0)
+            starts = np.flatnonzero(pairs)
             steps = np.arange(longest)
             padded = np.pad(sequence, (0, longest))
-            grams = np.where(steps <= run[starts, None], padded[starts[:, None] + steps], 0)
+            grams = np.where(steps <= 1 + more[starts, None], padded[starts[:, None] + steps], 0)
             grams, counts = np.unique(grams, axis=0, return_counts=True)
-            text = [b" ".join([words[i] for i in gram if i]).decode() for gram in grams.tolist()]
-            yield _rows(lang=[lang] * len(text), gram=text, n=counts)
+            for gram, n in zip(grams.tolist(), counts.tolist(), strict=True):
+                held[lang, b" ".join([words[i] for i in gram if i])] += n
+            if len(held) >= HELD:
+                yield _sequences(held)
+                held.clear()
+        yield _sequences(held)
+
+    def _sequences(held: Counter[tuple[str, bytes]]) -> pa.RecordBatch:
+        columns = [pa.array([lang for lang, _ in held], pa.string()), pa.array([gram.decode() for _, gram in held], pa.string()), pa.array(held.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "gram", "n"])
 
     counted = docs.mapInArrow(count, "lang string, gram string, n long")
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))

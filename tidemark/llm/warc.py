@@ -183,6 +183,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     responses = records.where("record_type = 'response'")
     content = ["payload_bytes", *(["html"] if "html" in records.columns else [])]
     revisits = records.where("record_type = 'revisit'").drop(*content)
-    repeated = responses.where(F.col("payload_bytes") >= SHORTEST_REVISIT)
+    repeated = responses.where(F.col("payload_bytes") >= SHORTEST_REVISIT).join(revisits.select("payload_digest").distinct(), "payload_digest", "left_semi")
     originals = repeated.groupBy("payload_digest").agg(*[F.any_value(c).alias(c) for c in content])
     return responses.unionByName(_join_by_digest(revisits, originals))

@@ -50,6 +50,12 @@ def test_word_encoder_equals_whole_text_encoding(token_ids):
         assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(TEXTS)] == [x[:-1].tolist() for x in token_ids]
 
 
+@pytest.mark.parametrize("text", ["İ. Σ", "İ, Σ x", "aİ. <|x", "İ. e\u0301", "İx. Σ", "İ. x"])
+def test_words_after_a_dotted_capital_i_are_encoded_alike(text):
+    encoder, tokenizer = WordEncoder(default_vocabulary()), Tokenizer.from_file(default_vocabulary())
+    assert np.frombuffer(encoder.encode([text])[0], encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_round_trip(spark, docs, token_ids):
     manifest = token_files.write_token_files(docs, new_job_dir(spark, "test"), default_vocabulary(), length=16)
     got = sorted(map(tuple, token_files.read_token_files(spark, manifest).collect()))

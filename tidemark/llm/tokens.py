@@ -14,8 +14,9 @@ import numpy as np
 #: Encoded words kept per worker before the cache starts anew.
 CACHED_WORDS = 1_500_000
 #: A full stop or comma between a letter or digit and white space is a token of its own.
-_STOP = re.compile(r"\.(?<=[^\W_]\.)(?=\s)")
-_COMMA = re.compile(r",(?<=[^\W_],)(?=\s)")
+#: Not so after İ, which ends in a combining dot once it is in lower case.
+_STOP = re.compile(r"\.(?<=[^\W_İ]\.)(?=\s)")
+_COMMA = re.compile(r",(?<=[^\W_İ],)(?=\s)")
 
 
 def _words(text: str) -> list[str]:

@@ -193,3 +193,65 @@ def test_stopped_retraining_goes_on_where_it_stopped(spark, sf001, monkeypatch):
     assert model_store.latest_complete(spark, f"{work}/models").number == 3
     table = lifecycle.MergedTable(spark, f"{work}/training")
     assert table.snapshot().count() == base.count() + lifecycle.batch_rows(batches).count()
+
+
+def test_retraining_goes_on_after_stops_inside_small_files_and_model_saves(spark, sf001, monkeypatch):
+    base = spark.read.parquet(f"{sf001}/passengers.parquet")
+    # A made-up batch, 40 years older than the passengers.
+    batch = base.select(
+        F.lit(1).cast("long").alias("batch_id"), F.lit("2026-02-01").cast("timestamp").alias("received_at"),
+        *[(F.col("age") + 40).alias("age") if c == "age" else F.col(c) for c in base.columns],
+    )
+    train, work = _stub_trainer(spark, sf001), _dir(spark, "stopped-files")
+
+    class Stopped(Exception):
+        pass
+
+    def cut_off(write):
+        """The file is opened, and then nothing more is written, the first two times."""
+        left = [2]
+
+        def write_or_stop(session, path, text, overwrite=False):
+            if left[0]:
+                left[0] -= 1
+                write(session, path, "", True)
+                raise Stopped
+            write(session, path, text, overwrite)
+
+        return write_or_stop
+
+    monkeypatch.setattr(lifecycle, "write_text", cut_off(lifecycle.write_text))
+    monkeypatch.setattr(model_store, "write_text", cut_off(model_store.write_text))
+    stops = 0
+    while True:
+        try:
+            got = lifecycle.retrain_on_drift(spark, base, batch, work, train=train).collect()
+            break
+        except Stopped:
+            stops += 1
+    assert stops == 4
+    assert [(r.drifted, r.model_version) for r in got] == [(True, 2)]
+    assert [(v.number, v.complete) for v in model_store.versions(spark, f"{work}/models")] == [(1, True), (2, True)]
+
+
+def test_every_complete_model_has_its_run_in_the_log(spark, sf001, monkeypatch):
+    from tidemark.operators import training
+    from tidemark.plans import model_jobs
+    from tidemark.sources import run_log
+
+    people = conform(spark.read.parquet(f"{sf001}/passengers.parquet"))
+    models, log = _dir(spark, "logged-models"), _dir(spark, "log")
+    settings = training.grid([0.1], [5])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(run_log, "append_run", stop)
+        with pytest.raises(RuntimeError):
+            model_jobs.train_and_register(spark, people, models, log, settings=settings)
+    with pytest.raises(FileNotFoundError):
+        model_store.latest_complete(spark, models)
+    assert model_jobs.train_and_register(spark, people, models, log, settings=settings)[1] == 1
+    run_id = model_store.load_version(spark, models)[2]["run_id"]
+    assert run_log.read_log(spark, log).where(F.col("run_id") == run_id).count() > 0

@@ -28,6 +28,7 @@ JOBS = [
     (training_table.clean_training_table, training_table.CLEAN_TRAINING_TABLE_SQL),
     (passenger_reports.travel_party_features, passenger_reports.TRAVEL_PARTY_FEATURES_SQL),
     (upload_reports.drift_chosen_column, upload_reports.DRIFT_CHOSEN_COLUMN_SQL),
+    (upload_reports.check_upload_types, upload_reports.CHECK_UPLOAD_TYPES_SQL),
 ]
 
 
@@ -122,6 +123,17 @@ def test_missing_value_tokens_with_spaces_do_not_pass_as_missing_numbers(spark):
     assert got == {2: (None, None, None), 3: (None, " NA ", "type:Age"), 4: (None, None, None), 5: (10.0, "x", None)}
 
 
+def test_one_token_turns_a_column_into_text(spark, tmp_path):
+    lines = ["PassengerId,Age,Fare,Cabin", "1,30,7.5,1", "2,NA,NaN,2", "99999999999999999999, 4,1e3,3", "short,line", "4,,.5,"]
+    uploads = spark.createDataFrame([(1, "train.csv", i + 1, t) for i, t in enumerate(lines)] + [(2, "test.csv", 1, "Age,x")], "file_id long, file_name string, line_no int, line string")
+    uploads.write.parquet(str(tmp_path / "upload_lines.parquet"))
+    got = {(r.file_id, r["column"]): tuple(r)[3:] for r in upload_reports.check_upload_types(spark, str(tmp_path)).collect()}
+    assert got == {
+        (1, "PassengerId"): ("DOUBLE", "BIGINT", 4, 1, 4), (1, "Age"): ("STRING", "DOUBLE", 3, 2, 3), (1, "Fare"): ("DOUBLE", "DOUBLE", 4, 0, None),
+        (1, "Cabin"): ("BIGINT", "STRING", 3, 0, None), (2, "Age"): ("STRING", "DOUBLE", 0, 0, None), (2, "x"): ("STRING", "STRING", 0, 0, None),
+    }
+
+
 def test_jobs_read_csv_files_where_there_is_no_parquet(spark, sf001, tmp_path):
     header = {"passenger_id": "PassengerId", "sibsp": "SibSp"}
     people = pd.read_parquet(f"{sf001}/passengers.parquet")

@@ -224,6 +224,19 @@ def test_only_the_attribute_hides():
     assert html_text.visible_text("""<p class="x"hidden>a</p><p HIDDEN="">b</p><p style="font: 'x'; display:none">c</p><p hidden/>d""") == ""
 
 
+def test_cells_keep_their_columns_beside_tall_and_wide_ones():
+    rows = ["<td rowspan=2>tall<td>b<td>c", "<td>d<td>e", "<td colspan=2>wide<td>f", "<td rowspan=0>g<td>h"]
+    assert html_text.visible_text("<table><tr>" + "<tr>".join(rows)) == "tall  b  c\n      d  e\nwide     f\ng     h"
+
+
+def test_long_cells_and_open_tags_stay_cheap():
+    long = "<table><tr><td>" + "x" * 50_000 + "<td>y" + "<tr><td>a<td>b" * 2000 + "</table>"
+    assert len(html_text.visible_text(long)) < 5 * len(long)
+    # Far too slow if every tag looked through all open ones.
+    deep = "<p>a<table><tr><td>" + "<div>" * 200_000 + "b" + "</i>" * 200_000
+    assert html_text.visible_text(deep) == "a\n\nb"
+
+
 def test_stems_are_found_within_one_edit():
     matcher = toxicity.StemMatcher(["grumph", "zorb"])
     found = {w: matcher.find(w) for w in ("grumph", "grumphs", "grunph", "gruph", "grrumph", "umph", "zorbs", "zarb", "")}

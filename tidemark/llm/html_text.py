@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,11 @@ from pyspark.sql import DataFrame
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S+))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.I)
+SPANS = [re.compile(rf"""{name}\s*=\s*["']?(\d+)""", re.I) for name in ("colspan", "rowspan")]
+#: A cell covers at most this many columns and rows.
+LONGEST_SPAN = 100
+#: Columns are padded up to this width, and only in this part of a line; longer cells run over.
+WIDEST_COLUMN, ALIGNED = 80, 400
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = {name: re.compile(rf"</{name}\b[^>]*>?", re.I) for name in ("script", "style", "textarea", "title", "noembed", "noframes", "xmp", "iframe")}
@@ -73,7 +78,11 @@ def _aligned(rows: list[list[str]]) -> str:
     widths: dict[int, int] = {}
     for row in cells:
         for i, cell in enumerate(row[:-1]):  # nothing follows a row's last cell
-            widths[i] = max(widths.get(i, 0), *map(len, cell))
+            widths[i] = max(widths.get(i, 0), *(min(len(line), WIDEST_COLUMN) for line in cell))
+    used = 0
+    for i in sorted(widths):
+        widths[i] = widths[i] if used < ALIGNED else 0
+        used += widths[i]
     lines = []
     for row in cells:
         for k in range(max(map(len, row), default=0)):
@@ -82,9 +91,34 @@ def _aligned(rows: list[list[str]]) -> str:
     return "\n".join(lines)
 
 
+class _Table:
+    """Rows of cells; what a cell covers below and beside itself stays empty."""
+
+    def __init__(self):
+        self.rows: list[list[str]] = []
+        self.below: dict[int, int] = {}  # column, and in how many further rows it is covered
+        self.covered: set[int] = set()
+
+    def row(self) -> None:
+        self.rows.append([])
+        self.covered = set(self.below)
+        self.below = {column: n - 1 for column, n in self.below.items() if n > 1}
+
+    def cell(self, text: str, across: int, down: int) -> None:
+        if not self.rows:
+            self.row()
+        row = self.rows[-1]
+        while len(row) in self.covered:
+            row.append("")
+        if down > 1:
+            self.below.update((len(row) + i, down - 1) for i in range(across))
+        row += [text] + [""] * (across - 1)
+
+
 class _Page:
     def __init__(self):
-        self.open: list[tuple[str, bool]] = []  # name, and whether it hides its content
+        self.open: list[tuple[str, bool, list[int], bool]] = []  # name, whether it hides its content, spans, whether it shows
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in it each name stands
         self.flows, self.tables, self.lists = [_Flow()], [], []
         self.hidden = self.kept = 0
 
@@ -94,12 +128,8 @@ class _Page:
                 return
             self.close(len(self.open) - 1)
         ended, beyond = ENDS.get(name, ((), ()))
-        for i in range(len(self.open) - 1, -1, -1) if ended else ():
-            if self.open[i][0] in ended:
-                self.close(i)
-                break
-            if self.open[i][0] in beyond:
-                break
+        if (last := self.last(ended)) > self.last(beyond):
+            self.close(last)
         hides = name in UNSEEN or _hides(attributes)
         flow = self.flows[-1]
         if not (self.hidden or hides):
@@ -116,42 +146,45 @@ class _Page:
                     self.lists[-1] += 1
                 flow.mark = "  " * (len(self.lists) - 1) + (f"{self.lists[-1]}. " if self.lists and self.lists[-1] else "- ")
             elif name == "table":
-                self.tables.append([])
+                self.tables.append(_Table())
             elif name == "tr" and self.tables:
-                self.tables[-1].append([])
+                self.tables[-1].row()
             elif name in ("td", "th") and self.tables:
                 self.flows.append(_Flow())
             elif name == "pre":
                 self.kept += 1
         if name in VOID:
             return
-        span = int(m[1]) if name in ("td", "th") and (m := SPAN.search(attributes)) else 1
-        self.open.append((name, hides, span, self.hidden == 0 and not hides))
+        spans = [1, 1]
+        if name in ("td", "th"):
+            spans = [min(max(int(m[1][:4]), 1), LONGEST_SPAN) if (m := span.search(attributes)) else 1 for span in SPANS]
+        self.places[name].append(len(self.open))
+        self.open.append((name, hides, spans, self.hidden == 0 and not hides))
         self.hidden += hides
 
+    def last(self, names: Collection[str]) -> int:
+        """Where the innermost open element of one of these names stands; -1 if none is open."""
+        return max((self.places[name][-1] for name in names if self.places[name]), default=-1)
+
     def end(self, name: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == name:
-                return self.close(i)
-            if self.open[i][0] in ("td", "th", "table") and name not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                return None
-        if name == "p" and not self.hidden:
+        through = name in ("table", "tr", "tbody", "thead", "tfoot", "body", "html")
+        opened, cell = self.last([name]), -1 if through else self.last(("td", "th", "table"))
+        if opened >= max(cell, 0):
+            self.close(opened)
+        elif cell < 0 and name == "p" and not self.hidden:
             self.flows[-1].apart(2)
-        return None
 
     def close(self, down_to: int) -> None:
         while len(self.open) > down_to:
-            name, hides, span, shown = self.open.pop()
+            name, hides, spans, shown = self.open.pop()
+            self.places[name].pop()
             self.hidden -= hides
             if not shown:
                 continue
             if name in ("td", "th") and self.tables and len(self.flows) > 1:
-                text = self.flows.pop().result()
-                if not self.tables[-1]:
-                    self.tables[-1].append([])
-                self.tables[-1][-1] += [text] + [""] * (span - 1)
+                self.tables[-1].cell(self.flows.pop().result(), *spans)
             elif name == "table" and self.tables:
-                if laid := _aligned(self.tables.pop()):
+                if laid := _aligned(self.tables.pop().rows):
                     self.flows[-1].apart(2)
                     self.flows[-1].text(laid, kept=True)
             elif name in ("ul", "ol") and self.lists:

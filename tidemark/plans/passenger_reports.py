@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.fingerprint import fingerprint
-from tidemark.functions.values import is_missing, is_usable
+from tidemark.functions.values import is_missing
 from tidemark.operators import cleaning, travel_party
 from tidemark.operators.features import ModeImputer
 from tidemark.session import new_job_dir

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.values import is_usable
+from tidemark.operators.chance import chances
 from tidemark.operators.prefix import weight_below
 from tidemark.session import materialize
 
@@ -228,7 +229,16 @@ def drift_against_base(
     bins: int = BINS,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """Compare one ungrouped base sample with every group of the new sample.
+    """Compare one ungrouped base sample with every group of the new sample: verdicts per group and column."""
+    g = list(group_cols)
+    ranges, counts = counts_against_base(base, new, g, bins)
+    return _verdicts(ranges, js_from_bins(counts, ranges, g), g, threshold)
+
+
+def counts_against_base(
+    base: DataFrame, new: DataFrame, group_cols: Sequence[str], bins: int = BINS
+) -> tuple[DataFrame, DataFrame]:
+    """Ranges and per-bin counts ``nb``, ``nn`` of one ungrouped base sample against every group of the new one.
 
     Each group's range is shared between the base and that group only, so the
     base must be binned once per group. Instead of pairing base rows with
@@ -298,4 +308,27 @@ def drift_against_base(
         F.coalesce("nb", F.lit(0)).alias("nb"),
         F.coalesce("nn", F.lit(0)).alias("nn"),
     )
-    return _verdicts(ranges, js_from_bins(counts, ranges, g), g, threshold)
+    return ranges, counts
+
+
+def drift_and_chance(
+    base: DataFrame,
+    new: DataFrame,
+    group_cols: Sequence[str],
+    bins: int = BINS,
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """``drift_against_base`` with ``p_value``: how likely chance alone gives such a distance.
+
+    Values dealt anew between the two sides keep their shared range and bins, so
+    a group's bin counts are all that its deals need, however many rows it has.
+    """
+    g = list(group_cols)
+    ranges, counts = counts_against_base(base, new, g, bins)
+    counts = materialize(counts)
+    chance = F.pandas_udf(chances, "double")
+    sides = counts.groupBy(*g, "column").agg(F.array_sort(F.collect_list(F.struct("bin", "nb", "nn"))).alias("sides"))
+    # The deals are the work here, not the bytes: a few rows are still worth a task each.
+    sides = sides.repartition(base.sparkSession.sparkContext.defaultParallelism, *g, "column")
+    p_values = sides.select(*g, "column", chance(F.col("sides.nb"), F.col("sides.nn")).alias("p_value"))
+    return _verdicts(ranges, js_from_bins(counts, ranges, g), g, threshold).join(p_values, [*g, "column"], "left")

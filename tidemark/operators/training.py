@@ -17,14 +17,14 @@ instead of finishing sooner; ``parallelism`` raises it for large folds.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -169,6 +169,40 @@ def out_of_fold(
     return reduce(DataFrame.unionByName, parts)
 
 
+def fit_trees(train: DataFrame, recipe: FeatureRecipe, trees: int = 100, depth: int = 6) -> PipelineModel:
+    """Recipe plus a random forest, fitted on the usable training rows, as one model.
+
+    Category codes are ordered by frequency and split like numbers, so any number of categories works.
+    """
+    usable, _ = training_rows(train)
+    prepare = Pipeline(stages=recipe_stages(recipe)).fit(usable)
+    # Two classes and plain numbers, whatever the rows at hand hold.
+    label = F.col(LABEL).cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "vals": ["0", "1"]}})
+    numbers = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": len(recipe.features)}})
+    forest = RandomForestClassifier(
+        featuresCol="features", labelCol=LABEL, numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=1
+    )
+    return PipelineModel(stages=[*prepare.stages, forest.fit(prepare.transform(usable).select(label, numbers))])
+
+
+def compare_classifiers(
+    train: DataFrame, fits: Mapping[str, Callable[[DataFrame], PipelineModel]], key: str = "passenger_id", folds: int = 3
+) -> DataFrame:
+    """Every usable training row with its fold and one column per classifier in ``fits``.
+
+    A column holds the class-1 probability under a model fitted on the other folds.
+    """
+    usable, _ = training_rows(train)
+    rows = materialize(usable.select("*", fold_of(key, folds).alias("fold")))
+    parts = []
+    for k in range(folds):
+        part = rows.where(F.col("fold") == k)
+        for name, fit in fits.items():
+            part = scored(fit(rows.where(F.col("fold") != k)), part).drop("prediction").withColumnRenamed("probability", name)
+        parts.append(part)
+    return reduce(DataFrame.unionByName, parts).select(key, LABEL, "fold", *fits)
+
+
 def compare_recipes(
     train: DataFrame,
     recipes: Mapping[str, FeatureRecipe],

@@ -6,6 +6,7 @@ recipe with a converged logistic regression.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tidemark.operators import metrics, training
 from tidemark.operators.features import TRAINING, conform, split_usable
 from tidemark.operators.travel_party import party_sizes, with_travel_party
 from tidemark.plans.model_jobs import FIXED_SETTING, fixed_classifier
+from tidemark.session import materialize, new_job_dir
+from tidemark.sources import run_log
 from tidemark.sources.tables import read_table
 
 SEGMENT_COLUMNS = ("sex", "embarked", "pclass")
@@ -62,3 +65,22 @@ def candidate_feature_gain(spark: SparkSession, root: str) -> DataFrame:
     aucs = training.compare_recipes(rows, CANDIDATES, FIXED_SETTING, training.CONVERGED_TOL)
     base = aucs.where(F.col("recipe") == "none").select("cv_auc").scalar()
     return aucs.select(F.col("recipe").alias("candidate"), "cv_auc", (F.col("cv_auc") - base).alias("gain"))
+
+
+def compare_tree_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each labelled passenger's held-out probability under the regression in use and under a random forest.
+
+    Both use the same features and folds. Their held-out AUCs, the mean over the
+    folds, are appended to the run log under ``out``.
+    """
+    out = out or new_job_dir(spark, "compare_tree_model")
+    fits = {
+        "p_logistic": lambda rows: training.fit_classifier(rows, TRAINING, FIXED_SETTING, training.CONVERGED_TOL),
+        "p_trees": lambda rows: training.fit_trees(rows, TRAINING),
+    }
+    held_out = materialize(training.compare_classifiers(_labelled(spark, root), fits))
+    per_fold = held_out.unpivot(["survived", "fold"], list(fits), "classifier", "p")
+    aucs = metrics.exact_auc(per_fold, "survived", "p", ["classifier", "fold"]).groupBy("classifier").agg(F.avg("auc").alias("auc"))
+    found = {f"cv_auc_{r.classifier.removeprefix('p_')}": r.auc for r in aucs.collect()}  # one row per classifier
+    run_log.append_run(spark, f"{out}/run_log", uuid.uuid4().hex, {"numFolds": 3}, found)
+    return held_out

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,9 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: Estimates vary by 0.04 around the true value; pairs this far below the threshold are not looked at.
 ESTIMATE_MARGIN = 0.16
 #: Members of a bucket that meet in one task; those of larger ones are dealt to several.
-BUSY_BUCKET = 1000
-#: Texts on either side of the pairs that are compared together.
-BLOCK_TEXTS = 1000
+BUSY_BUCKET = 3000
+#: Texts, and bytes of text, on either side of the pairs that are compared together.
+BLOCK_TEXTS, BLOCK_BYTES = 4000, 8 << 20
 #: Leaders of a bucket in each turn. After the first, few texts are left to compare with many.
 LEADERS = (2, 16)
 CACHED_WORDS = 500_000
@@ -130,7 +131,7 @@ def packed(registers: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key (equal for equal texts), packed signature and band keys of every document."""
+    """doc_id, text_key (equal for equal texts), n_bytes, packed signature and band keys of every document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _known_words()
@@ -144,9 +145,10 @@ def signatures(docs: DataFrame) -> DataFrame:
             some = np.bincount(doc, minlength=len(texts)) > 0
             lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(some * BANDS)].astype(np.int32), pa.array(keys[some].ravel().view(np.int64)))
             digest = [xxhash.xxh3_128_digest(text or "") for text in texts]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(digest), pa.array(list(packed(registers)), pa.list_(pa.int64())), lists], names=["doc_id", "text_key", "signature", "bands"])
+            n_bytes = pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(digest), n_bytes, pa.array(list(packed(registers)), pa.list_(pa.int64())), lists], names=["doc_id", "text_key", "n_bytes", "signature", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, text_key binary, signature array<long>, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, text_key binary, n_bytes long, signature array<long>, bands array<long>")
 
 
 def _alike(least: float) -> Column:
@@ -157,17 +159,33 @@ def _alike(least: float) -> Column:
     return F.expr(" + ".join(f"bit_count(((({x} & {low}) + {low}) | {x}) & {high})" for x in changed)) <= (1 - least) * REGISTERS
 
 
-def _overlapping(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of ids whose bags of shingles overlap enough: shared counts over joint counts.
+def _chunks(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The chunk of texts that each class of ``pairs`` (a, b) belongs to: class_id, chunk.
 
-    Ids are dealt into chunks, and the pairs between two chunks are compared together,
-    so that a text is sent and cut into shingles once for many pairs.
+    Classes whose partners, or partners' partners, have the same smallest member are
+    one chunk, or several if their texts are many or long.
     """
-    ids = materialize(pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct())
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
-    chunk = lambda c: F.pmod(F.xxhash64(c), F.lit(-(-ids.count() // BLOCK_TEXTS) or 1))
-    blocks = pairs.withColumns({"i": F.least(chunk("a"), chunk("b")), "j": F.greatest(chunk("a"), chunk("b"))})
-    sent = blocks.select("i", "j", F.col("a").alias("doc_id")).distinct().union(blocks.select("i", "j", "b").distinct()).distinct().join(texts, "doc_id")
+    both = pairs.union(pairs.select("b", "a"))
+    nearest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("nearest"))
+    grouped = both.join(nearest.select(F.col("a").alias("b"), "nearest"), "b").groupBy(F.col("a").alias("class_id")).agg(F.min("nearest").alias("label"))
+    sized = materialize(grouped.join(classes.select("class_id", "n_bytes"), "class_id"))
+    parts = sized.groupBy("label").agg(F.ceil(F.greatest(F.sum("n_bytes") / BLOCK_BYTES, F.count("*") / BLOCK_TEXTS)).alias("parts"))
+    return sized.join(parts, "label").select("class_id", F.xxhash64("label", F.pmod(F.xxhash64("class_id"), "parts")).alias("chunk"))
+
+
+def _overlapping(pairs: DataFrame, classes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of classes whose bags of shingles overlap enough: shared counts over joint counts.
+
+    The pairs between two chunks are compared together, so that a text is sent and
+    cut into shingles once for many pairs.
+    """
+    chunks = _chunks(pairs, classes)
+    blocks = pairs
+    for side in "ab":
+        blocks = blocks.join(chunks.select(F.col("class_id").alias(side), F.col("chunk").alias(f"{side}_chunk")), side)
+    blocks = blocks.select(F.least("a_chunk", "b_chunk").alias("i"), F.greatest("a_chunk", "b_chunk").alias("j"), "a", "b")
+    sent = blocks.select("i", "j", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sent = sent.join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     rows = sent.selectExpr("i", "j", "doc_id AS a", "CAST(NULL AS LONG) AS b", "coalesce(text, '') AS text").union(blocks.selectExpr("i", "j", "a", "b", "CAST(NULL AS STRING)"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +270,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     folder = new_job_dir(spark, "signatures")
     signatures(docs).write.parquet(folder)
     signed = spark.read.parquet(folder)
-    classes = signed.groupBy("text_key").agg(F.min("doc_id").alias("class_id"), F.min_by("signature", "doc_id").alias("signature"), F.min_by("bands", "doc_id").alias("bands"))
+    classes = signed.groupBy("text_key").agg(F.min("doc_id").alias("class_id"), F.min("n_bytes").alias("n_bytes"), F.min_by("signature", "doc_id").alias("signature"), F.min_by("bands", "doc_id").alias("bands"))
     classes = materialize(classes)
 
     banded = classes.select(F.col("class_id").alias("a"), F.explode("bands").alias("band"))
@@ -262,7 +280,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         members = _unsettled(banded, groups)
         least = similarity - ESTIMATE_MARGIN
         likely = _likely(_led(members, turn), classes, least) if turn < len(LEADERS) else _apart(members, classes, least)
-        found = materialize(_overlapping(materialize(likely), docs, similarity))
+        found = materialize(_overlapping(materialize(likely), classes, docs, similarity))
         if not found.isEmpty():
             links = links.union(found)
             groups = _grouped(links)

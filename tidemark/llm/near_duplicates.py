@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import text_slices
+from tidemark.llm.batches import stored, text_slices
 from tidemark.llm.components import connected_components
 from tidemark.session import materialize, new_job_dir
 
@@ -33,7 +33,7 @@ ESTIMATE_MARGIN = 0.16
 #: Members of a bucket that meet in one task; those of larger ones are dealt to several.
 BUSY_BUCKET = 3000
 #: Texts, and bytes of text, on either side of the pairs that are compared together.
-BLOCK_TEXTS, BLOCK_BYTES = 4000, 8 << 20
+BLOCK_TEXTS, BLOCK_BYTES = 2000, 8 << 20
 #: Leaders of a bucket in each turn. After the first, few texts are left to compare with many.
 LEADERS = (2, 16)
 CACHED_WORDS = 500_000
@@ -184,8 +184,9 @@ def _overlapping(pairs: DataFrame, classes: DataFrame, docs: DataFrame, least: f
     for side in "ab":
         blocks = blocks.join(chunks.select(F.col("class_id").alias(side), F.col("chunk").alias(f"{side}_chunk")), side)
     blocks = blocks.select(F.least("a_chunk", "b_chunk").alias("i"), F.greatest("a_chunk", "b_chunk").alias("j"), "a", "b")
-    sent = blocks.select("i", "j", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sent = sent.join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    sent = blocks.select("i", "j", F.col("a").alias("doc_id")).union(blocks.select("i", "j", "b")).distinct()
+    # A written table has a known size: while it is small, the documents are read past it and not shuffled.
+    sent = stored(sent, "compared").join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
     rows = sent.selectExpr("i", "j", "doc_id AS a", "CAST(NULL AS LONG) AS b", "coalesce(text, '') AS text").union(blocks.selectExpr("i", "j", "a", "b", "CAST(NULL AS STRING)"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

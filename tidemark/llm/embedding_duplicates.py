@@ -1,8 +1,10 @@
 """Near-duplicate embeddings by learnt binary codes.
 
-Iterative quantisation turns the principal axes of the vectors until the signs
-of the coordinates lose as little as possible, which gives balanced codes whose
-Hamming distance follows the angle. Codes are cut into substrings, one table for
+Iterative quantisation turns the principal axes of the vectors, seen from their
+mean, until the signs of the coordinates lose as little as possible, which gives
+balanced codes whose Hamming distance follows the angle there. Vectors that share a
+direction lie at wider angles when seen from their mean, so the threshold's angle
+is worked out anew for the index. Codes are cut into substrings, one table for
 each; close vectors agree in some substring up to one bit. More vectors need longer
 substrings, which agree less often, so there are as many codes as it takes to miss
 few pairs. Pairs found that way are filtered by whole codes and decided by the cosine
@@ -31,8 +33,10 @@ LEAST_PART_BITS = 16
 MISSED = 0.005
 #: Codes that are compared as a whole.
 COMPARED_CODES = 2
-#: Bits by which codes of linked vectors may differ: five deviations above the mean at the threshold.
-CODE_DISTANCE = 19
+#: Share of the vectors that may lie so near the mean that the index misses more of their pairs.
+NEAR_MEAN = 0.01
+#: Widest angle the index is sized for, as a cosine; wider ones need too many codes.
+LEAST_CENTRED_COSINE = 0.7
 
 
 def rotations_needed(part_bits: int, cosine: float) -> int:
@@ -43,6 +47,21 @@ def rotations_needed(part_bits: int, cosine: float) -> int:
     return max(COMPARED_CODES, int(np.ceil(tables / (CODE_BITS // part_bits))))
 
 
+def centred_cosine(sample: np.ndarray, mean: np.ndarray, cosine: float) -> float:
+    """Cosine, seen from ``mean``, of unit vectors at ``cosine``, for all but those nearest to the mean."""
+    if not len(sample):
+        return cosine
+    # The distance of two vectors stays, while their lengths change.
+    square = np.quantile(((sample - mean) ** 2).sum(1), NEAR_MEAN)
+    return max(LEAST_CENTRED_COSINE, min(cosine, 1 - (1 - cosine) / max(square, 1e-9)))
+
+
+def code_distance(cosine: float) -> int:
+    """Bits by which codes of linked vectors may differ: five deviations above the mean at ``cosine``."""
+    differs = np.arccos(np.clip(cosine, -1, 1)) / np.pi
+    return int(np.ceil(CODE_BITS * differs + 5 * np.sqrt(CODE_BITS * differs * (1 - differs))))
+
+
 def learn_rotation(sample: np.ndarray, bits: int, seed: int, rounds: int = 50) -> np.ndarray:
     """Projection whose signs are the code: principal axes, then iterative quantisation."""
     dims = sample.shape[1]
@@ -95,12 +114,14 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     n_classes = classes.count()
     part_bits = min(32, max(LEAST_PART_BITS, int(np.ceil(np.log2(n_classes + 1)))))
     trained = _unit(sample, dims)
-    rotations = [learn_rotation(trained, CODE_BITS, seed) for seed in range(rotations_needed(part_bits, cosine))] if len(sample) > 1 else []
+    mean = trained.mean(0) if len(sample) else np.zeros(dims)
+    angle = centred_cosine(trained, mean, cosine)
+    rotations = [learn_rotation(trained - mean, CODE_BITS, seed) for seed in range(rotations_needed(part_bits, angle))] if len(sample) > 1 else []
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             unit = _unit(batch["embedding"].to_pylist(), dims)
-            codes = [np.packbits(unit @ r >= 0, axis=1).view(">i8")[:, 0].astype(np.int64) for r in rotations]
+            codes = [np.packbits((unit - mean) @ r >= 0, axis=1).view(">i8")[:, 0].astype(np.int64) for r in rotations]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(unit.tolist(), pa.list_(pa.float64())), *map(pa.array, codes)], names=["id", "unit", *(f"code{i}" for i in range(len(codes)))])
 
     names = [f"code{i}" for i in range(len(rotations))]
@@ -114,7 +135,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         flips = ", ".join(["0L", *(f"{1 << b}L" for b in range(part_bits))])
         probes = index.select(F.col("id").alias("other"), *(F.col(c).alias(f"o_{c}") for c in compared), "t", F.expr(f"explode(transform(array({flips}), f -> part ^ f))").alias("part"))
         distance = " + ".join(f"bit_count({c} ^ o_{c})" for c in compared)
-        near = index.join(probes, ["t", "part"]).where(f"id < other AND {distance} <= {CODE_DISTANCE * len(compared)}").select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+        near = index.join(probes, ["t", "part"]).where(f"id < other AND {distance} <= {code_distance(angle) * len(compared)}").select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
         for side in "ab":
             near = near.join(coded.select(F.col("id").alias(side), F.col("unit").alias(f"unit_{side}")), side)
         product = F.expr("aggregate(zip_with(unit_a, unit_b, (x, y) -> x * y), 0D, (s, x) -> s + x)")

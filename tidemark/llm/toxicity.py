@@ -23,7 +23,6 @@ from tidemark.session import materialize
 
 #: Labelled rows the model is fitted on, at most; taken by hash, so they are the same in every run.
 TRAINING_ROWS = 20_000
-LEXICON_STEMS = 2_000
 STEM_LETTERS = range(4, 13)
 FUZZY_LETTERS = 5  # shorter stems are matched as they are
 MIN_DOCS = 3
@@ -182,7 +181,7 @@ def _choose(found: list) -> list[str]:
         while same := [s for s in longer[stem] if docs[s] >= 0.95 * docs[stem]]:
             stem = same[0]
         chosen.append(stem)
-    return sorted(chosen, key=lambda s: (-docs[s], s))[:LEXICON_STEMS]
+    return sorted(chosen, key=lambda s: (-docs[s], s))
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -201,7 +200,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxici
     n_clean, n_toxic = (chosen.where(F.col("toxic") == k).count() for k in (0, 1))
 
     likely = _counted(chosen.where("toxic = 1"), _stems_of).where(F.col("toxic") >= MIN_DOCS)
-    likely = {r.term for r in likely.orderBy(F.desc("toxic"), "term").limit(50 * LEXICON_STEMS).collect()}
+    likely = {r.term for r in likely.select("term").collect()}  # of ``rows`` texts at most
     counts = _counted(chosen, lambda text: _stems_of(text) & likely)
     share, enough = n_toxic / max(1, n_toxic + n_clean), math.log((len(likely) + 1) / COINCIDENCE)
     found = [r for r in counts.collect() if _evidence(r.toxic, r.clean, share) > enough]

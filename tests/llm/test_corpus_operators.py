@@ -137,6 +137,25 @@ def test_embedding_links_match_brute_force(spark):
     assert [r.component_id for r in got[60:80]] == list(range(20))
 
 
+@pytest.mark.parametrize("dims", [64, 768])
+def test_codes_stay_balanced_when_vectors_share_a_direction(spark, dims):
+    draw = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    shared = unit(draw.standard_normal(dims))
+    cloud = lambda n: unit(0.7**0.5 * shared + 0.3**0.5 * unit(draw.standard_normal((n, dims))))
+    one, other = cloud(1000), cloud(1000)
+    turn = other - (one * other).sum(1, keepdims=True) * one
+    two = 0.951 * one + (1 - 0.951**2) ** 0.5 * unit(turn)
+    rotation = embedding_duplicates.learn_rotation(one - one.mean(0), 64, 0)
+    bits = lambda x: (x - one.mean(0)) @ rotation >= 0
+    assert ((bits(one)[:, :16] != bits(other)[:, :16]).sum(1) <= 1).mean() < 0.01
+    assert np.abs(bits(other).mean(0) - 0.5).max() < 0.15
+    rows = spark.createDataFrame(list(enumerate(np.vstack([one, two]).tolist())), "vec_id long, embedding array<double>")
+    got = embedding_duplicates.link_embeddings(rows)
+    assert got.where("vec_id >= 1000 AND component_id = vec_id - 1000 AND n_links = 1").count() >= 990
+    assert embedding_duplicates.link_embeddings(rows.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("dims", [16, 64])
 def test_embedding_links_are_found_in_long_substrings(spark, monkeypatch, dims):
     monkeypatch.setattr(embedding_duplicates, "LEAST_PART_BITS", 22)  # as with millions of vectors
@@ -254,6 +273,37 @@ def test_toxicity_learns_stems_and_scores_held_out_texts(spark):
     assert 0 <= scores[900] == scores[901] < 0.5
 
 
+def test_stems_are_found_within_one_edit_of_a_beginning():
+    stems = ["abca", "bcabc", "cabbac"]
+
+    def edits(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    matcher, draw = toxicity.StemMatcher(stems), np.random.default_rng(6)
+    for _ in range(3000):
+        word = "".join(draw.choice(list("abc"), draw.integers(1, 10)))
+        least = {s: min(edits(word[:n], s) for n in range(len(word) + 1)) for s in stems}
+        fits = {s: n for s, n in least.items() if n == 0 or n == 1 and len(s) >= toxicity.FUZZY_LETTERS}
+        found = matcher.find(word)
+        assert (found is None) == (not fits)
+        assert found is None or found[1] == fits[found[0]] == min(fits.values())
+
+
+def test_quoted_words_are_told_from_the_writers_own():
+    # An invented insult in invented sentences, for this test only.
+    known = toxicity._Hits(toxicity.StemMatcher(["grumphel"]))
+    quoted = lambda text: [hit[2] for hit in toxicity.hits(text, known)]
+    assert quoted('She wrote that "you are a grumphel" and was banned.') == [True]
+    assert quoted("You are a grumphel and nobody wants you here.") == [False]
+    assert quoted('He said "good morning" and then, you grumphel , he left.') == [False]
+    assert toxicity.hits("a grumphle , and grumphels again", known)[0][3]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     for result in (repeated_spans.removal_report(none), near_duplicates.near_duplicates(none), packing.pack(none, default_vocabulary()), mixing.mix(none), fingerprints.compare_versions(fingerprints.with_next(none)), repeated_spans.without_repeats(none)):

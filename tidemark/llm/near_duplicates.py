@@ -11,7 +11,6 @@ registers become candidates, and the overlap of their bags decides.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import stored, text_slices
 from tidemark.llm.components import connected_components
+from tidemark.llm.worker_memory import kept
 from tidemark.session import materialize, new_job_dir
 
 SHINGLE_WORDS = 5
@@ -36,7 +36,7 @@ BUSY_BUCKET = 3000
 BLOCK_TEXTS, BLOCK_BYTES = 2000, 8 << 20
 #: Leaders of a bucket in each turn. After the first, few texts are left to compare with many.
 LEADERS = (2, 16)
-CACHED_WORDS = 500_000
+CACHED_WORDS, CACHED_LETTERS = 500_000, 64
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,14 +50,15 @@ class _Words(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        found = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= CACHED_LETTERS:
+            self[word] = found
         return found
 
 
-@lru_cache(maxsize=1)
 def _known_words() -> _Words:
     """Kept by a worker from task to task."""
-    return _Words()
+    return kept("word hashes", _Words)
 
 
 def bags(texts: list[str | None], known: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

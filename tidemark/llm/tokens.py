@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
 
+from tidemark.llm.worker_memory import kept
+
 #: Encoded words kept per worker before the cache starts anew.
 CACHED_WORDS = 1_500_000
 #: A full stop or comma between a letter or digit and white space is a token of its own.
@@ -76,10 +77,9 @@ class WordEncoder:
         return [np.array(x.ids, self.dtype) for x in found]
 
 
-@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of a vocabulary; a worker keeps it, and the words it knows, from task to task."""
-    return WordEncoder(path)
+    return kept(("word encoder", path), lambda: WordEncoder(path))
 
 
 def default_vocabulary() -> str:

@@ -189,6 +189,23 @@ def test_fingerprints_recover_shared_paragraphs(docs):
     assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint
 
 
+@pytest.mark.parametrize("ids", ["hashed", "outlying", "few"])
+def test_next_text_is_found_for_any_spread_of_ids(spark, monkeypatch, ids):
+    monkeypatch.setattr(fingerprints, "BUCKET_DOCS", 2)
+    draw = np.random.default_rng(8)
+    spread = {
+        "hashed": [-(2**63), 2**63 - 1, *draw.integers(-(2**63), 2**63 - 1, 3000).tolist()],
+        "outlying": [*range(3000), 2**62],
+        "few": [5, -7],
+    }[ids]
+    rows = spark.createDataFrame([(i, f"text {i}") for i in spread], "doc_id long, text string")
+    got = {r.doc_id: r.next_text for r in fingerprints.with_next(rows).collect()}
+    order = sorted(spread, reverse=True)
+    assert got == {i: f"text {after}" for i, after in zip(order, order[1:] + order[:1], strict=True)}
+    largest = rows.groupBy(fingerprints._range_of(rows, len(spread))).count().agg({"count": "max"}).first()[0]
+    assert largest <= 60
+
+
 def test_mixture_deviates_by_less_than_a_block():
     slots = mixing.slots_per_period({"a": 0.5, "b": 0.3, "c": 0.19, "d": 0.01}, 97)
     served, seen = mixing.earliest_deadline_first(slots), Counter()

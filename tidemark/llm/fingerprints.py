@@ -26,6 +26,8 @@ GROUP_DIGESTS = 6
 ROUNDS = 8
 #: Documents that find their successor in one task, about.
 BUCKET_DOCS = 1024
+#: Quantiles at which document ids are cut first.
+QUANTILES = 256
 
 
 def paragraphs(text: str) -> str:
@@ -91,15 +93,31 @@ def fingerprint(digests: str) -> Column:
     return F.expr(f"concat(size({digests}), ':', array_join({cells}, '.'))")
 
 
+def _range_of(docs: DataFrame, n: int) -> Column:
+    """An ascending number for the range that a doc_id lies in; NULL ids come first, in one of their own.
+
+    Ids are cut at quantiles, so a few outlying ones do not press the others into
+    one range, and between two quantiles into equal widths.
+    """
+    shares = [i / QUANTILES for i in range(QUANTILES + 1)]
+    found = docs.agg(F.percentile_approx(F.col("doc_id").cast("long"), shares, 20 * QUANTILES)).first()[0] or [0]
+    cuts = F.array(*map(F.lit, sorted(set(found)))).cast("array<bigint>")
+    above = F.size(F.filter(cuts, lambda cut: cut < F.col("doc_id")))
+    low, high = (F.get(cuts, i).cast("double") for i in (above - 1, above))
+    widths = max(1, -(-n // (QUANTILES * BUCKET_DOCS)))
+    # Doubles keep the order of ids, and the difference of two ids may not fit into 64 bits.
+    place = F.floor((F.col("doc_id").cast("double") - low) / F.nullif(high - low, F.lit(0.0)) * widths)
+    return F.coalesce(above * widths + F.coalesce(F.least(place, F.lit(widths - 1)), F.lit(0)), F.lit(-1)).cast("long")
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``next_text``, the text of the next lower doc_id.
 
-    The lowest is followed by the highest. Ids are cut into ranges that hold a few
-    thousand documents each; only a range's last document looks into another one.
+    The lowest is followed by the highest. Ids, which may be spread over all of 64 bits,
+    are cut into ranges that hold a few thousand documents each; only a range's last
+    document looks into another one.
     """
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) * BUCKET_DOCS // max(n, 1)))
-    ranged = docs.select("doc_id", "text", F.expr(f"coalesce((doc_id - {low or 0}L) div {width}L, -1L)").alias("range"))
+    ranged = docs.select("doc_id", "text", _range_of(docs, docs.count()).alias("range"))
     firsts = materialize(ranged.groupBy("range").agg(F.max_by("text", F.struct("doc_id", "text")).alias("first_text")))
     order = Window.orderBy(F.desc("range"))  # one row per range
     after = firsts.select("range").select("range", F.coalesce(F.lead("range").over(order), F.first("range").over(order)).alias("next_range"))

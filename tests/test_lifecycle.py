@@ -154,6 +154,27 @@ def test_retrain_gate_matches_one_batch_at_a_time(spark, sf001):
     assert len(got) == 5
 
 
+def test_batches_within_the_range_are_judged_in_one_pass(spark, monkeypatch):
+    # Made-up ages: batches 2, 4 and 6 hold only old people, batch 5 reaches beyond the range.
+    rng = np.random.default_rng(3)
+    ages = {s: rng.uniform(50, 80, 200) if s in (2, 4, 6) else rng.uniform(0, 80, 200) for s in range(1, 8)}
+    ages[5] = np.append(ages[5], 95.0)
+    base = np.append(rng.uniform(0, 80, 400), [0.0, 80.0])
+    rows = [(s, float(x), 1) for s, xs in ages.items() for x in xs]
+    calls, compare = [], drift.drift_against_base
+    monkeypatch.setattr(drift, "drift_against_base", lambda *a: calls.append(1) or compare(*a))
+    got = drift.verdicts_in_order(
+        spark.createDataFrame([(float(x), 1) for x in base], "x double, w long"), spark.createDataFrame(rows, "seq int, x double, w long")
+    )
+    for seq, n_base, n_new, distance, drifted in got:
+        want = _js_verdict(base, ages[seq])
+        assert (n_base, n_new, drifted) == (want[0], want[1], want[3])
+        assert distance == pytest.approx(want[2], abs=1e-12)
+        base = np.concatenate([base, ages[seq]]) if drifted else base
+    assert [r[0] for r in got] == list(range(1, 8)) and got[1][4]
+    assert len(calls) == 1  # only batch 5 needs its values
+
+
 def test_stopped_retraining_goes_on_where_it_stopped(spark, sf001, monkeypatch):
     base = spark.read.parquet(f"{sf001}/passengers.parquet")
     # Made-up batches: each is shifted against all before it, so each is merged.

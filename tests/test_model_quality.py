@@ -90,7 +90,7 @@ def test_candidates_match_models_with_the_extra_feature(spark, root):
         assert row.gain == pytest.approx(row.cv_auc - got["none"].cv_auc, abs=1e-12)
 
 
-def test_backtest_scores_each_batch_before_it_is_learnt(spark, sf001, tmp_path):
+def test_backtest_scores_each_batch_before_it_is_learnt(spark, sf001, tmp_path, monkeypatch):
     # Made-up batches from the passengers: the first is 40 years older and drifts, the second looks
     # like the passengers with the first, and the third like the passengers alone.
     base = spark.read.parquet(f"{sf001}/passengers.parquet")
@@ -104,8 +104,10 @@ def test_backtest_scores_each_batch_before_it_is_learnt(spark, sf001, tmp_path):
     given["received_at"] = given.received_at.dt.tz_localize("UTC").astype("datetime64[us, UTC]")
     given.to_parquet(tmp_path / "batches.parquet", index=False)
     batches = spark.read.parquet(str(tmp_path / "batches.parquet"))
-    work = _dir(spark, "backtest")
+    work, fits, fit = _dir(spark, "backtest"), [], backtest.fit_fixed
+    monkeypatch.setattr(backtest, "fit_fixed", lambda rows: fits.append(1) or fit(rows))
     got = {(r.seq, r.policy): r for r in backtest.backtest(base, batches, work).collect()}
+    assert len(fits) == 3  # the passengers, with the first batch, and with the first two
 
     ordered = [p.drop(columns="received_at").drop_duplicates() for p in parts]
     drifted = {r.seq for r in lifecycle.retrain_on_drift(spark, base, batches, _dir(spark, "gate"), train=_no_training).collect() if r.drifted}
@@ -122,7 +124,8 @@ def test_backtest_scores_each_batch_before_it_is_learnt(spark, sf001, tmp_path):
             assert row.auc == pytest.approx(auc(scored.survived, p.round(9)), abs=1e-4)
             assert row.log_loss == pytest.approx(-np.log(np.where(scored.survived == 1, p, 1 - p)).mean(), abs=1e-6)
     assert len(got) == 9
-    again = backtest.backtest(base, batches, work)  # nothing is fitted again
+    again = backtest.backtest(base, batches, work)
+    assert len(fits) == 3  # nothing is fitted again
     assert sorted(again.collect(), key=str) == sorted(got.values(), key=str)
 
 

@@ -161,8 +161,8 @@ def test_batches_within_the_range_are_judged_in_one_pass(spark, monkeypatch):
     ages[5] = np.append(ages[5], 95.0)
     base = np.append(rng.uniform(0, 80, 400), [0.0, 80.0])
     rows = [(s, float(x), 1) for s, xs in ages.items() for x in xs]
-    calls, compare = [], drift.drift_against_base
-    monkeypatch.setattr(drift, "drift_against_base", lambda *a: calls.append(1) or compare(*a))
+    calls, compare = [], drift.counts_against_base
+    monkeypatch.setattr(drift, "counts_against_base", lambda *a: calls.append(1) or compare(*a))
     got = drift.verdicts_in_order(
         spark.createDataFrame([(float(x), 1) for x in base], "x double, w long"), spark.createDataFrame(rows, "seq int, x double, w long")
     )

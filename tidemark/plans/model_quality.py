@@ -62,7 +62,7 @@ def candidate_feature_gain(spark: SparkSession, root: str) -> DataFrame:
     passengers = read_table(spark, root, "passengers")
     sizes = party_sizes(passengers, read_table(spark, root, "passengers_test"))
     rows = with_travel_party(_labelled(spark, root), sizes)
-    aucs = training.compare_recipes(rows, CANDIDATES, FIXED_SETTING, training.CONVERGED_TOL)
+    aucs = materialize(training.compare_recipes(rows, CANDIDATES, FIXED_SETTING.reg_param))
     base = aucs.where(F.col("recipe") == "none").select("cv_auc").scalar()
     return aucs.select(F.col("recipe").alias("candidate"), "cv_auc", (F.col("cv_auc") - base).alias("gain"))
 

@@ -30,7 +30,7 @@ def _distance(a, b, edges):
 def test_chance_matches_the_count_of_all_deals():
     # 9 and 3 pooled values in two bins, dealt into sides of 8 and 4: a deal is known by its count in the second bin.
     base, new = np.array([7, 1]), np.array([2, 2])
-    apart = lambda k: chance._divergence(np.array([5 + k, 3 - k]), np.array([4 - k, k]))
+    apart = lambda k: chance.divergence(np.array([5 + k, 3 - k]), np.array([4 - k, k]))
     want = sum(comb(9, 4 - k) * comb(3, k) for k in range(4) if apart(k) >= apart(2) - 1e-12) / comb(12, 4)
     assert chance.chance_of_distance(base, new) == pytest.approx(want, abs=0.015)
     assert chance.chance_of_distance(np.array([5, 0]), np.array([3, 0])) == 1.0

@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import itertools
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -113,6 +115,22 @@ def test_near_duplicates_match_brute_force(docs, monkeypatch, leaders, busy):
     assert got == dict(enumerate(group))
 
 
+def test_signing_many_words_takes_little_memory(spark):
+    class Rows:  # hands out the function that tasks run
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, function, schema: function
+
+    # 4 MB of made-up words, no two alike
+    texts = [" ".join(f"{i:x}-{k:x}" for k in range(1000)) for i in range(500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(500), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(x.num_rows for x in near_duplicates.signatures(Rows())(iter([batch]))) == 500
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_signature_estimates_weighted_similarity():
     shingle = near_duplicates._mixed(np.arange(300, dtype=np.uint64))
     counts = np.array([1, 5, 2] * 100), np.array([4, 3, 2] * 100)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import stored, text_slices
 from tidemark.llm.components import connected_components
-from tidemark.llm.worker_memory import kept
 from tidemark.session import materialize, new_job_dir
 
 SHINGLE_WORDS = 5
@@ -36,7 +35,8 @@ BUSY_BUCKET = 3000
 BLOCK_TEXTS, BLOCK_BYTES = 2000, 8 << 20
 #: Leaders of a bucket in each turn. After the first, few texts are left to compare with many.
 LEADERS = (2, 16)
-CACHED_WORDS, CACHED_LETTERS = 500_000, 64
+#: Bytes of text signed at a time; the work arrays of a slice are some twenty times as large.
+SLICE = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,32 +46,23 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-class _Words(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        found = xxhash.xxh3_64_intdigest(word)
-        if len(word) <= CACHED_LETTERS:
-            self[word] = found
-        return found
+def _word_hashes(text: str | None) -> np.ndarray:
+    """The hash of each word, followed by zeros if the text has some words but not enough for a shingle."""
+    words = (text or "").lower().split()
+    # Hashing a word takes less time than looking up its hash, and no memory.
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.pad(hashes, (0, SHINGLE_WORDS - len(words))) if 0 < len(words) < SHINGLE_WORDS else hashes
 
 
-def _known_words() -> _Words:
-    """Kept by a worker from task to task."""
-    return kept("word hashes", _Words)
-
-
-def bags(texts: list[str | None], known: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document number, shingle hash and count of every distinct shingle.
 
     A text of fewer than five words is one shingle; a blank one has none.
     """
-    words = [(text or "").lower().split() for text in texts]
-    sizes = np.array([max(len(w), SHINGLE_WORDS) if w else 0 for w in words], np.int64)
-    flat = [np.fromiter(map(known.__getitem__, w), np.uint64, len(w)) if len(w) >= SHINGLE_WORDS else np.array([known[x] for x in w] + [0] * (SHINGLE_WORDS - len(w)), np.uint64) for w in words if w]
-    if not flat:
+    flat = [_word_hashes(text) for text in texts]
+    if not any(map(len, flat)):
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
-    hashes, doc = np.concatenate(flat), np.repeat(np.arange(len(texts)), sizes)
+    hashes, doc = np.concatenate(flat), np.repeat(np.arange(len(texts)), list(map(len, flat)))
     last = SHINGLE_WORDS - 1
     rolled = np.zeros(len(hashes) - last, np.uint64)
     for k in range(SHINGLE_WORDS):
@@ -135,10 +126,9 @@ def signatures(docs: DataFrame) -> DataFrame:
     """doc_id, text_key (equal for equal texts), n_bytes, packed signature and band keys of every document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known_words()
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             texts = batch["text"].to_pylist()
-            doc, shingle, count = bags(texts, known)
+            doc, shingle, count = bags(texts)
             registers = bag_minhash(doc, shingle, count, len(texts))
             keys = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_REGISTERS):
@@ -163,12 +153,11 @@ def _alike(least: float) -> Column:
 def _chunks(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The chunk of texts that each class of ``pairs`` (a, b) belongs to: class_id, chunk.
 
-    Classes whose partners, or partners' partners, have the same smallest member are
-    one chunk, or several if their texts are many or long.
+    Classes whose smallest partners have the same smallest partner are one chunk,
+    or several if their texts are many or long.
     """
-    both = pairs.union(pairs.select("b", "a"))
-    nearest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("nearest"))
-    grouped = both.join(nearest.select(F.col("a").alias("b"), "nearest"), "b").groupBy(F.col("a").alias("class_id")).agg(F.min("nearest").alias("label"))
+    first = pairs.union(pairs.select("b", "a")).groupBy("a").agg(F.min("b").alias("b"))
+    grouped = first.select(F.col("a").alias("class_id"), "b").join(first.select(F.col("a").alias("b"), F.least("a", "b").alias("label")), "b")
     sized = materialize(grouped.join(classes.select("class_id", "n_bytes"), "class_id"))
     parts = sized.groupBy("label").agg(F.ceil(F.greatest(F.sum("n_bytes") / BLOCK_BYTES, F.count("*") / BLOCK_TEXTS)).alias("parts"))
     return sized.join(parts, "label").select("class_id", F.xxhash64("label", F.pmod(F.xxhash64("class_id"), "parts")).alias("chunk"))
@@ -191,14 +180,14 @@ def _overlapping(pairs: DataFrame, classes: DataFrame, docs: DataFrame, least: f
     rows = sent.selectExpr("i", "j", "doc_id AS a", "CAST(NULL AS LONG) AS b", "coalesce(text, '') AS text").union(blocks.selectExpr("i", "j", "a", "b", "CAST(NULL AS STRING)"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, block, held = _known_words(), None, {}
+        block, held = None, {}
         for batch in batches:
             kept = []
             for i, j, a, b, text in zip(*(batch[c].to_pylist() for c in "ijab"), batch["text"], strict=True):
                 if (i, j) != block:
                     block, held = (i, j), {}
                 if b is None:  # the texts of a block come before its pairs
-                    _, shingle, count = bags([text.as_py()], known)
+                    _, shingle, count = bags([text.as_py()])
                     held[a] = shingle, count, count.sum()
                     kept.append(False)
                     continue

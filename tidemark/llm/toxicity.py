@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import text_slices
 from tidemark.session import materialize
 
 #: Labelled rows the model is fitted on, at most; taken by hash, so they are the same in every run.
@@ -31,7 +32,7 @@ COINCIDENCE = 0.01
 WINDOW = 10
 EDGES = "\"'“”„«»‘’‹›()[]{}<>.,;:!?*_-~#@"
 OPENING, CLOSING = "\"“„«‹‘", "\"”“»›’"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 
 class StemMatcher:
@@ -273,7 +274,7 @@ def reject(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Hits(StemMatcher(model.stems))
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             yield batch.filter(pa.array([model.score(hits(text.as_py() or "", known)) < threshold for text in batch["text"]], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -12,7 +12,7 @@ from table_checks import assert_matches_sql, normalise
 
 from tidemark.operators import drift
 from tidemark.operators.features import PREPARATION, conform, fit_recipe
-from tidemark.plans import lifecycle
+from tidemark.plans import lifecycle, model_jobs
 from tidemark.session import checkpoint_root, path_exists
 from tidemark.sources import model_store
 
@@ -276,3 +276,14 @@ def test_every_complete_model_has_its_run_in_the_log(spark, sf001, monkeypatch):
     assert model_jobs.train_and_register(spark, people, models, log, settings=settings)[1] == 1
     run_id = model_store.load_version(spark, models)[2]["run_id"]
     assert run_log.read_log(spark, log).where(F.col("run_id") == run_id).count() > 0
+
+
+def test_training_on_changed_data_reads_its_fingerprint_once(spark, sf001, monkeypatch):
+    taken = []
+    for module in (lifecycle, model_jobs):
+        monkeypatch.setattr(module, "fingerprint", lambda df, take=module.fingerprint: taken.append(1) or take(df))
+    work = f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
+    passengers = spark.read.parquet(f"{sf001}/passengers.parquet")
+    assert lifecycle.train_if_changed(spark, passengers, f"{work}/models", f"{work}/log") == (True, 1)
+    assert len(taken) == 1
+    assert lifecycle.train_if_changed(spark, passengers, f"{work}/models", f"{work}/log") == (False, 1)

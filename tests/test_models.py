@@ -88,6 +88,22 @@ def test_exact_auc_counts_ties_as_half(spark):
     assert got["h"].auc is None and got["h"].n_pos == 1 and got["h"].n_neg == 0
 
 
+def test_exact_auc_of_groups_that_span_many_batches(spark):
+    rng = np.random.default_rng(5)
+    groups = [("a", 1), (None, 1), ("a", None)]
+    rows = [(*groups[i % 3], float(x), int(y)) for i, (x, y) in enumerate(zip(np.round(rng.random(300), 2), rng.integers(0, 2, 300)))]
+    df = spark.createDataFrame(rows, "g string, h int, s double, y int")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {(r.g, r.h): r.auc for r in metrics.exact_auc(df, "y", "s", ["g", "h"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert set(got) == set(groups)
+    for group, auc in got.items():
+        pos, neg = ([s for *g, s, y in rows if tuple(g) == group and y == label] for label in (1, 0))
+        assert auc == pytest.approx(sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg)), abs=1e-12)
+
+
 def test_exact_auc_matches_brute_force(spark):
     rng = np.random.default_rng(7)
     scores = np.round(rng.random(400), 2)

@@ -115,6 +115,15 @@ def test_near_duplicates_match_brute_force(docs, monkeypatch, leaders, busy):
     assert got == dict(enumerate(group))
 
 
+@pytest.mark.parametrize("bits", [64, 1 << 25])
+def test_few_texts_are_sent_that_are_not_compared(spark, monkeypatch, bits):
+    monkeypatch.setattr(near_duplicates, "SENT_BITS", bits)
+    docs = spark.range(-500, 500).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    wanted = spark.createDataFrame([(i,) for i in [-499, -7, 0, 7, 7, 499, 5000]], "doc_id long")
+    sent = [r.doc_id for r in near_duplicates._mostly(docs, wanted).collect()]
+    assert {-499, -7, 0, 7, 499} <= set(sent) and len(sent) == len(set(sent)) <= (5 if bits > 64 else 250)
+
+
 def test_signing_many_words_takes_little_memory(spark):
     class Rows:  # hands out the function that tasks run
         select = lambda self, *columns: self

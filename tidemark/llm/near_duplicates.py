@@ -33,6 +33,8 @@ ESTIMATE_MARGIN = 0.16
 BUSY_BUCKET = 3000
 #: Texts, and bytes of text, on either side of the pairs that are compared together.
 BLOCK_TEXTS, BLOCK_BYTES = 2000, 8 << 20
+#: Size of the table that tells which documents need not be sent: 4 MB of bits whatever their number.
+SENT_BITS = 1 << 25
 #: Leaders of a bucket in each turn. After the first, few texts are left to compare with many.
 LEADERS = (2, 16)
 #: Bytes of text signed at a time; the work arrays of a slice are some twenty times as large.
@@ -163,6 +165,14 @@ def _chunks(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return sized.join(parts, "label").select("class_id", F.xxhash64("label", F.pmod(F.xxhash64("class_id"), "parts")).alias("chunk"))
 
 
+def _mostly(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``docs`` whose doc_id is in ``wanted``, and a few others whose ids share a bit with one that is."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(SENT_BITS))
+    word, bit = F.shiftright(place, 6).alias("word"), F.pmod(place, F.lit(64)).cast("int").alias("bit")
+    bits = wanted.select(word, bit).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    return docs.select("*", word, bit).join(F.broadcast(bits), "word").where("getbit(bits, bit) = 1").select(*docs.columns)
+
+
 def _overlapping(pairs: DataFrame, classes: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of classes whose bags of shingles overlap enough: shared counts over joint counts.
 
@@ -176,7 +186,9 @@ def _overlapping(pairs: DataFrame, classes: DataFrame, docs: DataFrame, least: f
     blocks = blocks.select(F.least("a_chunk", "b_chunk").alias("i"), F.greatest("a_chunk", "b_chunk").alias("j"), "a", "b")
     sent = blocks.select("i", "j", F.col("a").alias("doc_id")).union(blocks.select("i", "j", "b")).distinct()
     # A written table has a known size: while it is small, the documents are read past it and not shuffled.
-    sent = stored(sent, "compared").join(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+    # When it is large, few of the others are shuffled.
+    sent = stored(sent, "compared")
+    sent = sent.join(_mostly(docs.select(F.col("doc_id").cast("long"), "text"), sent), "doc_id")
     rows = sent.selectExpr("i", "j", "doc_id AS a", "CAST(NULL AS LONG) AS b", "coalesce(text, '') AS text").union(blocks.selectExpr("i", "j", "a", "b", "CAST(NULL AS STRING)"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,12 +6,12 @@ import uuid
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, Row
 from pyspark.sql import functions as F
 from table_checks import assert_matches_sql, normalise
 
-from tidemark.operators import drift
-from tidemark.operators.features import PREPARATION, conform, fit_recipe
+from tidemark.operators import drift, training
+from tidemark.operators.features import PREPARATION, TRAINING, conform, fit_recipe
 from tidemark.plans import lifecycle, model_jobs
 from tidemark.session import checkpoint_root, path_exists
 from tidemark.sources import model_store
@@ -287,3 +287,22 @@ def test_training_on_changed_data_reads_its_fingerprint_once(spark, sf001, monke
     assert lifecycle.train_if_changed(spark, passengers, f"{work}/models", f"{work}/log") == (True, 1)
     assert len(taken) == 1
     assert lifecycle.train_if_changed(spark, passengers, f"{work}/models", f"{work}/log") == (False, 1)
+
+
+def test_tuning_reads_the_training_set_once(spark, sf001):
+    people = conform(spark.read.parquet(f"{sf001}/passengers.parquet")).select(*model_jobs.PASSENGER_INPUTS).limit(400)
+    rows = [r.asDict() for r in people.collect()]
+    # Made up for the test: people without a number or a label, and some who are listed twice.
+    rows += [r | {"passenger_id": None} for r in rows[:20]] + [r | {"survived": None} for r in rows[20:40]] + rows[40:80]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return tuple(row[c] for c in model_jobs.PASSENGER_INPUTS)
+
+    training_set = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), people.schema)
+    settings, work = training.grid([0.1], [5, 10]), _dir(spark, "read-once")
+    table, _ = model_jobs.train_and_register(spark, training_set, f"{work}/models", f"{work}/log", settings=settings, data_id=Row(n_rows=len(rows), fingerprint="known"))
+    assert read.value == len(rows)
+    want = training.summarize_cv(training.cross_validate(training_set, TRAINING, settings), settings)
+    assert [r.cv_auc for r in table.orderBy("max_iter").collect()] == pytest.approx([auc for _, auc in want], abs=1e-12)
